@@ -5,12 +5,16 @@ computes on its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souk.plans import analytics, cleaning
 from souk.plans.features import Features
 from souk.plans.warehouse import Warehouse
-from souk.sources.raw import RawTables
+from souk.session import shared_path
+from souk.sources.raw import RawTables, dataset_tag, read_table, table_path
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -164,5 +168,339 @@ def monthly_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = cleaning.load_sources(spark, data_dir)
+    src = _wh(spark, data_dir).sources
     return analytics.repeat_customers_by_state(src["customers"], src["market_orders"])
+
+
+# --- shared outputs ------------------------------------------------------------
+
+
+def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    return shared_path(spark, "data", dataset_tag(data_dir), *parts)
+
+
+def registry_for(spark: SparkSession, data_dir: str):
+    from souk.plans.modeling import Registry
+    return Registry(spark, output_dir(spark, data_dir, "registry"))
+
+
+# --- loads -------------------------------------------------------------------------
+
+def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import loading
+    return loading.load_raw_sources(spark, data_dir, output_dir(spark, data_dir, "load"))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import loading
+    return loading.build_warehouse(spark, _wh(spark, data_dir),
+                                   output_dir(spark, data_dir, "marts"))
+
+
+# --- model preparation ---------------------------------------------------------------
+
+def _demand(spark: SparkSession, data_dir: str):
+    from souk.plans import demand
+    weekly = _ft(spark, data_dir).ml_weekly_demand_features
+    return demand, weekly
+
+
+def incomplete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    ft = _ft(spark, data_dir)
+    return modeling.incomplete_rows_report(ft.ml_delivery_delay_features, modeling.DELIVERY_DELAY) \
+        .unionByName(modeling.incomplete_rows_report(ft.ml_review_features,
+                                                     modeling.REVIEW_NEGATIVE))
+
+
+def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    frames = modeling.training_frames(_ft(spark, data_dir))
+    parts = [modeling.model_vocabulary(frames[name], spec)
+             for name, spec in modeling.MODELS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators.split import stratified_split as split
+    from souk.plans import modeling
+    rows = modeling.complete_rows(_ft(spark, data_dir).ml_delivery_delay_features,
+                                  modeling.DELIVERY_DELAY)
+    return split(rows, "is_late", "order_id", modeling.TEST_FRACTION, modeling.SPLIT_SEED) \
+        .select("order_id", "is_late", "split")
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators.split import balanced_class_weights as weights
+    train = stratified_split(spark, data_dir).where(F.col("split") == "train")
+    return weights(train, "is_late")
+
+
+def demand_volume_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    demand, weekly = _demand(spark, data_dir)
+    return demand.demand_volume_filter(weekly)
+
+
+def dense_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    demand, weekly = _demand(spark, data_dir)
+    return demand.dense_weekly_demand(weekly)
+
+
+def demand_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    demand, weekly = _demand(spark, data_dir)
+    return demand.demand_lag_features(demand.dense_weekly_demand(weekly))
+
+
+def demand_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    demand, weekly = _demand(spark, data_dir)
+    lagged = demand.demand_lag_features(demand.dense_weekly_demand(weekly))
+    return demand.demand_time_split(lagged).select("week_start", "product_category_name_en",
+                                                   "split")
+
+
+# --- metrics on stand-in predictors ----------------------------------------------------
+
+def _state_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans.monitoring import state_mismatch_predictions
+    return state_mismatch_predictions(_ft(spark, data_dir).ml_delivery_delay_features)
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators import metrics
+    return metrics.classification_metrics(_state_mismatch(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators import metrics
+    return metrics.confusion_matrix(_state_mismatch(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators import metrics
+    df = _ft(spark, data_dir).ml_delivery_delay_features.where(
+        F.col("is_late").isNotNull() & F.col("seller_customer_distance_km").isNotNull())
+    return metrics.roc_auc(df, "is_late", "seller_customer_distance_km")
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of a naive trend forecast, max(0, 2 * lag_1 - lag_2), on the test weeks."""
+    from souk.operators import metrics
+    demand, weekly = _demand(spark, data_dir)
+    split = demand.demand_time_split(demand.demand_lag_features(demand.dense_weekly_demand(weekly)))
+    test = split.where(F.col("split") == "test").select(
+        F.col("items_sold").alias("actual"),
+        F.greatest(F.lit(0.0), 2 * F.col("lag_1") - F.col("lag_2")).alias("forecast"))
+    return metrics.forecast_metrics(test)
+
+
+# --- drift -------------------------------------------------------------------------------
+
+def _periods(spark: SparkSession, data_dir: str):
+    from souk.plans import monitoring
+    from souk.session import snapshot
+    rows = snapshot(_ft(spark, data_dir).delivery_with_times())
+    return monitoring, *monitoring.periods(rows)
+
+
+def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir)
+    return monitoring.numeric_drift(base, cur)
+
+
+def approx_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators.sketches import approx_numeric_drift as approx
+    monitoring, base, cur = _periods(spark, data_dir)
+    num, _ = monitoring.split_columns(base, cur)
+    return approx(base, cur, num)
+
+
+def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir)
+    return monitoring.categorical_drift(base, cur)
+
+
+def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir)
+    return monitoring.dataset_drift(base, cur)
+
+
+def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir)
+    return monitoring.performance_comparison(base, cur)
+
+
+# --- training, registry and scoring ------------------------------------------------------
+
+def train_delivery_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    rows = modeling.training_frames(_ft(spark, data_dir))[modeling.DELIVERY_DELAY.name]
+    return modeling.train_classifier(spark, rows, modeling.DELIVERY_DELAY,
+                                     registry_for(spark, data_dir))
+
+
+def train_review_negative_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    rows = modeling.training_frames(_ft(spark, data_dir))[modeling.REVIEW_NEGATIVE.name]
+    return modeling.train_classifier(spark, rows, modeling.REVIEW_NEGATIVE,
+                                     registry_for(spark, data_dir))
+
+
+def train_demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    lagged = modeling.training_frames(_ft(spark, data_dir))[modeling.WEEKLY_DEMAND.name]
+    return modeling.train_forecaster(spark, lagged, registry_for(spark, data_dir))
+
+
+_TRAINERS = {
+    "delivery_delay_classifier": train_delivery_delay_model,
+    "review_negative_classifier": train_review_negative_model,
+    "weekly_demand_forecaster": train_demand_forecast_model,
+}
+
+
+def ensure_champions(spark: SparkSession, data_dir: str):
+    """The registry of this input folder, training any model that has no champion."""
+    reg = registry_for(spark, data_dir)
+    for name, train in _TRAINERS.items():
+        if reg.champion(name) is None:
+            train(spark, data_dir).collect()
+    return reg
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    return modeling.feature_importances(spark, ensure_champions(spark, data_dir))
+
+
+def top_category_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    reg = ensure_champions(spark, data_dir)
+    lagged = modeling.training_frames(_ft(spark, data_dir))[modeling.WEEKLY_DEMAND.name]
+    return modeling.top_category_backtest(lagged, reg)
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scoring_requests")
+
+
+def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import scoring
+    return scoring.validate_requests(_requests(spark, data_dir)).drop("body")
+
+
+def aligned_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators import encoding
+    from souk.plans import modeling, scoring
+    checked = scoring.validate_requests(_requests(spark, data_dir)).where("valid")
+    vocab = one_hot_vocabulary(spark, data_dir)
+    parts = []
+    for name, spec in modeling.MODELS.items():
+        levels = encoding.vocabulary_levels(vocab.where(F.col("model_name") == name))
+        parts.append(scoring.aligned_features(checked, spec, levels))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import scoring
+    reg = ensure_champions(spark, data_dir)
+    return scoring.score_requests_batch(spark, _requests(spark, data_dir), reg,
+                                        output_dir(spark, data_dir, "quarantine", "requests"))
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the request table as a stream; a rerun resumes from the checkpoint."""
+    from souk.plans.scoring import Champions
+    from souk.streaming import scoring as streaming
+    reg = ensure_champions(spark, data_dir)
+    base = output_dir(spark, data_dir, "stream")
+    queries = streaming.start_scoring_stream(
+        spark, table_path(data_dir, "scoring_requests"), Champions(reg),
+        f"{base}/predictions", f"{base}/quarantine", f"{base}/checkpoint")
+    streaming.run_until_caught_up(queries)
+    return spark.read.parquet(f"{base}/predictions")
+
+
+def monitor_delivery_delay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling, monitoring
+    from souk.session import snapshot
+    reg = ensure_champions(spark, data_dir)
+    rows = modeling.training_frames(_ft(spark, data_dir))[modeling.DELIVERY_DELAY.name]
+    base, cur = modeling.score_split_with_champion(snapshot(rows), modeling.DELIVERY_DELAY, reg)
+    return monitoring.drift_report(base, cur)
+
+
+# --- catalog, retrieval and ad hoc SQL ---------------------------------------------------
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import catalog
+    return catalog.catalog_for(spark, _wh(spark, data_dir), read_table(spark, data_dir,
+                                                                       "column_docs"))
+
+
+def build_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = _catalog(spark, data_dir)
+    cat.write.mode("overwrite").json(output_dir(spark, data_dir, "catalog"))
+    return cat
+
+
+def embed_catalog_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import catalog
+    cat = _catalog(spark, data_dir)
+    emb = catalog.embed_documents(cat, "table_name", "text_chunk")
+    meta = cat.select(F.col("table_name").alias("id"),
+                      F.create_map(F.lit("schema"), F.col("schema"), F.lit("table_name"),
+                                   F.col("table_name"), F.lit("columns"),
+                                   F.size("columns").cast("string")).alias("metadata"))
+    return emb.join(meta, "id")
+
+
+def catalog_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import catalog
+    top = catalog.catalog_top_k(read_table(spark, data_dir, "sql_requests"),
+                                _catalog(spark, data_dir))
+    return top.drop("text_chunk")
+
+
+def retrieval_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import catalog
+    top = catalog.catalog_top_k(read_table(spark, data_dir, "sql_requests"),
+                                _catalog(spark, data_dir))
+    return catalog.retrieval_context(top)
+
+
+def screen_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import adhoc_sql
+    return adhoc_sql.screen_sql(read_table(spark, data_dir, "sql_requests"))
+
+
+def answer_sql_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expose the stored marts and staging views, run each accepted request.
+
+    Returns one row per result row of each accepted request (query_id,
+    status, error, row_number, row_json); refused and failed requests keep
+    one row with their status.
+    """
+    from souk.plans import adhoc_sql
+    wh = _wh(spark, data_dir)
+    ft = Features(wh)
+    views = {**wh.staging, **wh.marts(),
+             "ml_delivery_delay_features": ft.ml_delivery_delay_features,
+             "ml_review_features": ft.ml_review_features,
+             "ml_weekly_demand_features": ft.ml_weekly_demand_features}
+    adhoc_sql.register_views(spark, views)
+    screened = adhoc_sql.screen_sql(read_table(spark, data_dir, "sql_requests"))
+    out = output_dir(spark, data_dir, "answers", uuid.uuid4().hex)
+    status = adhoc_sql.run_readonly(spark, screened, out)
+    return status.join(spark.read.parquet(out), "query_id", "left")
+
+
+# --- nearest neighbours ----------------------------------------------------------------
+
+def embedding_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators.neighbours import exact_top_k
+    return exact_top_k(read_table(spark, data_dir, "embeddings"))
+
+
+def approx_embedding_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.operators.neighbours import approx_top_k
+    return approx_top_k(read_table(spark, data_dir, "embeddings"))

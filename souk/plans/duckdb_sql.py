@@ -394,3 +394,208 @@ FROM (SELECT customer_state AS state, count(*) AS customer_rows FROM rows_ GROUP
 FULL JOIN (SELECT state, count(*) AS people, count(*) FILTER (WHERE n >= 2) AS repeat_people
            FROM people GROUP BY 1) p USING (state)
 """
+
+DEMAND_VOLUME_FILTER = CLEAN + """
+SELECT product_category_name_en, CAST(sum(items_sold) AS BIGINT) AS total_items_sold,
+       sum(items_sold) >= 200 AS kept
+FROM weekly GROUP BY 1
+"""
+
+_DENSE = CLEAN + """
+, kept AS (SELECT product_category_name_en FROM weekly GROUP BY 1 HAVING sum(items_sold) >= 200),
+sparse AS (SELECT * FROM weekly WHERE product_category_name_en IN (SELECT * FROM kept)),
+cal AS (SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start
+        FROM sparse),
+dense AS (
+  SELECT c.week_start, k.product_category_name_en, coalesce(s.orders, 0) AS orders,
+         coalesce(s.items_sold, 0) AS items_sold, CAST(coalesce(s.revenue, 0) AS DECIMAL(20,2)) AS revenue
+  FROM cal c, kept k
+  LEFT JOIN sparse s ON s.week_start = c.week_start
+                    AND s.product_category_name_en = k.product_category_name_en),
+lagged AS (
+  SELECT * FROM (
+    SELECT week_start, product_category_name_en, items_sold,
+           CAST(lag(items_sold, 1) OVER w AS DOUBLE) AS lag_1,
+           CAST(lag(items_sold, 2) OVER w AS DOUBLE) AS lag_2,
+           CAST(lag(items_sold, 3) OVER w AS DOUBLE) AS lag_3,
+           CAST(lag(items_sold, 4) OVER w AS DOUBLE) AS lag_4
+    FROM dense WINDOW w AS (PARTITION BY product_category_name_en ORDER BY week_start))
+  WHERE lag_4 IS NOT NULL),
+lag_rows AS (
+  SELECT *, (lag_1 + lag_2 + lag_3 + lag_4) / 4 AS rolling_mean_4,
+         CAST(month(week_start) AS INTEGER) AS month, CAST(weekofyear(week_start) AS INTEGER) AS week_of_year
+  FROM lagged),
+time_split AS (
+  SELECT week_start, product_category_name_en,
+         CASE WHEN week_start <= (SELECT max(week_start) FROM lag_rows) - INTERVAL 56 DAY
+              THEN 'train' ELSE 'test' END AS split
+  FROM lag_rows)
+"""
+
+DENSE_WEEKLY_DEMAND = _DENSE + "SELECT * FROM dense"
+
+DEMAND_LAG_FEATURES = _DENSE + "SELECT * FROM lag_rows"
+
+DEMAND_TIME_SPLIT = _DENSE + "SELECT * FROM time_split"
+
+FORECAST_METRICS = _DENSE + """
+, f AS (SELECT l.items_sold, greatest(0, 2 * l.lag_1 - l.lag_2) AS forecast
+        FROM lag_rows l JOIN time_split t USING (week_start, product_category_name_en)
+        WHERE t.split = 'test')
+SELECT count(*) AS rows, avg(abs(forecast - items_sold)) AS mae,
+       sqrt(avg((forecast - items_sold) * (forecast - items_sold))) AS rmse,
+       CASE WHEN sum(items_sold) <> 0 THEN sum(abs(forecast - items_sold)) / sum(items_sold) END AS wape
+FROM f
+"""
+
+_STANDIN = CLEAN + """
+, standin AS (
+  SELECT *, CAST(is_late AS INTEGER) AS label,
+         CAST(customer_state <> seller_state AS INTEGER) AS prediction,
+         order_purchase_timestamp < TIMESTAMP '2024-01-01 00:00:00' AS is_baseline
+  FROM delivery
+  WHERE is_late IS NOT NULL AND customer_state IS NOT NULL AND seller_state IS NOT NULL)
+"""
+
+CLASSIFICATION_METRICS = _STANDIN + """
+, c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+               count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+               count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+               count(*) FILTER (WHERE label = prediction) AS ok FROM standin),
+r AS (SELECT n, CASE WHEN n > 0 THEN ok / n ELSE 0 END AS accuracy,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM c)
+SELECT n AS rows, accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1
+FROM r
+"""
+
+CONFUSION_MATRIX = _STANDIN + """
+SELECT a.actual, p.predicted,
+       (SELECT count(*) FROM standin s WHERE s.label = a.actual AND s.prediction = p.predicted) AS rows
+FROM (VALUES (0), (1)) a(actual), (VALUES (0), (1)) p(predicted)
+"""
+
+PERFORMANCE_COMPARISON = _STANDIN + """
+, t AS (SELECT CASE WHEN is_baseline THEN 'baseline' ELSE 'current' END AS dataset, label, prediction
+        FROM standin),
+cls AS (SELECT d.dataset, c.class FROM (SELECT DISTINCT dataset FROM t) d, (VALUES (0), (1)) c(class)),
+m AS (
+  SELECT cls.dataset, cls.class,
+         (SELECT count(*) FROM t WHERE t.dataset = cls.dataset AND label = cls.class) AS support,
+         (SELECT count(*) FROM t WHERE t.dataset = cls.dataset AND prediction = cls.class) AS predicted,
+         (SELECT count(*) FROM t WHERE t.dataset = cls.dataset AND label = cls.class
+                                   AND prediction = cls.class) AS correct,
+         (SELECT avg(CAST(label = prediction AS INTEGER)) FROM t WHERE t.dataset = cls.dataset) AS accuracy
+  FROM cls),
+p AS (SELECT *, CASE WHEN predicted > 0 THEN correct / predicted ELSE 0 END AS precision,
+             CASE WHEN support > 0 THEN correct / support ELSE 0 END AS recall FROM m)
+SELECT dataset, class, support, predicted, correct, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
+       accuracy
+FROM p
+"""
+
+ROC_AUC = CLEAN + """
+, s AS (SELECT CAST(is_late AS INTEGER) AS label, seller_customer_distance_km AS score FROM delivery
+        WHERE is_late IS NOT NULL AND seller_customer_distance_km IS NOT NULL),
+r AS (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS rk
+      FROM s),
+c AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n,
+             sum(rk) FILTER (WHERE label = 1) AS rs FROM r)
+SELECT p AS positives, n AS negatives,
+       CASE WHEN p > 0 AND n > 0 THEN (rs - p * (p + 1) / 2.0) / (p * n) END AS auc
+FROM c
+"""
+
+_COMPLETE = """
+  month IS NOT NULL AND day_of_week IS NOT NULL AND is_weekend IS NOT NULL
+  AND seller_customer_distance_km IS NOT NULL AND order_price IS NOT NULL
+  AND order_freight_value IS NOT NULL AND item_count IS NOT NULL
+  AND order_total_payment_value IS NOT NULL AND payment_methods_count IS NOT NULL
+  AND max_installments IS NOT NULL AND customer_state IS NOT NULL AND seller_state IS NOT NULL
+  AND product_category_name_en IS NOT NULL"""
+
+INCOMPLETE_FEATURE_ROWS = CLEAN + f"""
+SELECT 'ml_delivery_delay_features' AS feature_table, count(*) AS rows,
+       count(*) FILTER (WHERE NOT ({_COMPLETE} AND is_late IS NOT NULL)) AS incomplete_rows,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT ({_COMPLETE} AND is_late IS NOT NULL)) / count(*) END
+         AS incomplete_share
+FROM delivery
+UNION ALL
+SELECT 'ml_review_features', count(*),
+       count(*) FILTER (WHERE NOT ({_COMPLETE} AND delivery_days IS NOT NULL
+                                   AND delivery_delta_days IS NOT NULL AND was_late IS NOT NULL
+                                   AND is_negative_review IS NOT NULL)),
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT ({_COMPLETE} AND delivery_days IS NOT NULL
+                                   AND delivery_delta_days IS NOT NULL AND was_late IS NOT NULL
+                                   AND is_negative_review IS NOT NULL)) / count(*) END
+FROM review
+"""
+
+_SPLIT_SIZES = CLEAN + f"""
+, complete AS (SELECT * FROM delivery WHERE {_COMPLETE} AND is_late IS NOT NULL),
+sizes AS (SELECT is_late, count(*) AS n, floor((count(*) * 2 + 5) / 10) AS n_test FROM complete GROUP BY 1)
+"""
+
+BALANCED_CLASS_WEIGHTS = _SPLIT_SIZES + """
+SELECT is_late, CAST(n - n_test AS BIGINT) AS train_rows,
+       (SELECT sum(n - n_test) FROM sizes) / (2.0 * (n - n_test)) AS weight
+FROM sizes
+"""
+
+ONE_HOT_VOCABULARY = _DENSE + f"""
+, vocab_src AS (
+  SELECT 'delivery_delay_classifier' AS model_name, c AS column_name, v AS level
+  FROM (SELECT customer_state, seller_state, product_category_name_en FROM delivery
+        WHERE {_COMPLETE} AND is_late IS NOT NULL)
+  UNPIVOT (v FOR c IN (customer_state, seller_state, product_category_name_en))
+  UNION
+  SELECT 'review_negative_classifier', c, v
+  FROM (SELECT customer_state, seller_state, product_category_name_en FROM review
+        WHERE {_COMPLETE} AND delivery_days IS NOT NULL AND delivery_delta_days IS NOT NULL
+          AND was_late IS NOT NULL AND is_negative_review IS NOT NULL)
+  UNPIVOT (v FOR c IN (customer_state, seller_state, product_category_name_en))
+  UNION
+  SELECT 'weekly_demand_forecaster', 'product_category_name_en', product_category_name_en FROM lag_rows)
+SELECT model_name, column_name, level,
+       CAST(row_number() OVER (PARTITION BY model_name, column_name ORDER BY level) - 1 AS INTEGER) AS position,
+       row_number() OVER (PARTITION BY model_name, column_name ORDER BY level) = 1 AS dropped,
+       column_name || '_' || level AS feature_name
+FROM vocab_src WHERE level IS NOT NULL
+"""
+
+_FORBIDDEN = ["insert", "update", "delete", "drop", "alter", "truncate", "grant", "revoke",
+              "create", "exec", "copy", "call"]
+
+SCREEN_SQL = """
+WITH c AS (
+  SELECT query_id,
+         regexp_replace(trim(regexp_replace(sql_text, '(?m)^```sql\\s*|```$', '', 'g'), E' \\t\\n\\r\\x0b\\x0c'),
+                        ';+$', '') AS t
+  FROM sql_requests),
+r AS (
+  SELECT query_id, t, CASE
+    WHEN NOT (lower(t) LIKE 'select%' OR lower(t) LIKE 'with%') THEN 'not_select'
+    WHEN contains(t, ';') THEN 'multiple_statements'
+""" + "".join(f"    WHEN regexp_matches(lower(t), '\\b{w}\\b') THEN 'forbidden:{w}'\n"
+              for w in _FORBIDDEN) + """
+  END AS reason FROM c)
+SELECT query_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN
+         CASE WHEN contains(lower(t), 'limit') THEN t ELSE t || ' LIMIT 200' END END AS safe_sql
+FROM r
+"""
+
+EMBEDDING_TOP_K = """
+WITH v AS (
+  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64 AND len(list_filter(embedding, lambda x: x IS NOT NULL)) = 64),
+d AS (
+  SELECT a.vec_id, b.vec_id AS neighbour_id,
+         list_sum(list_transform(list_zip(a.e, b.e), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS distance
+  FROM v a JOIN v b ON a.vec_id <> b.vec_id)
+SELECT vec_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbour_id) AS rank FROM d)
+WHERE rank <= 6
+"""

@@ -126,8 +126,9 @@ class Features:
 
     @cached_property
     def _delivery_wide(self) -> DataFrame:
-        return delivery_delay_features(self.delivered_order_rollup, self.wh.dim_customer,
-                                       self.wh.dim_seller, self.wh.zip_centroids)
+        return self.wh.stored("delivery_features", lambda: delivery_delay_features(
+            self.delivered_order_rollup, self.wh.dim_customer, self.wh.dim_seller,
+            self.wh.zip_centroids))
 
     @cached_property
     def ml_delivery_delay_features(self) -> DataFrame:
@@ -139,7 +140,8 @@ class Features:
 
     @cached_property
     def _review_wide(self) -> DataFrame:
-        return review_features(self._delivery_wide, self.wh.sources["order_reviews"])
+        return self.wh.stored("review_features", lambda: review_features(
+            self._delivery_wide, self.wh.sources["order_reviews"]))
 
     @cached_property
     def ml_review_features(self) -> DataFrame:
@@ -150,4 +152,4 @@ class Features:
 
     @cached_property
     def ml_weekly_demand_features(self) -> DataFrame:
-        return weekly_demand(self.wh.fact_orders)
+        return self.wh.stored("weekly_demand", lambda: weekly_demand(self.wh.fact_orders))

@@ -13,12 +13,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.plans.cleaning import CleanSources, load_sources
+from souk.plans.cleaning import CleanSources, clean_sources, load_sources
+from souk.plans.store import TableStore
+from souk.session import shared_path
+from souk.sources.raw import SHOP_TABLES, RawTables, dataset_tag
 
 
-def staging_models(src: CleanSources) -> dict[str, DataFrame]:
+def staging_models(v: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Source-shaped views with the warehouse's column names; same rows."""
-    v = src.valid
     return {
         "stg_customers": v["customers"].select(
             "customer_id", "customer_unique_id",
@@ -128,23 +130,66 @@ def fact_orders(items_enriched: DataFrame, orders: DataFrame,
                 "product_category_name_en", "seller_state"))
 
 
+class StoredSources:
+    """Valid source tables read from a TableStore.
+
+    The cleaning plan is only constructed when a table is missing from the
+    store, so jobs over an already-built store skip it entirely.
+    """
+
+    def __init__(self, make_clean, store: TableStore, raw):
+        self._make_clean, self.store, self.raw = make_clean, store, raw
+        self._clean: CleanSources | None = None
+
+    @property
+    def clean(self) -> CleanSources:
+        if self._clean is None:
+            self._clean = self._make_clean()
+        return self._clean
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.store.get(f"sources/{name}", lambda: self.clean.valid[name])
+
+    @property
+    def valid(self) -> dict[str, DataFrame]:
+        return {n: self[n] for n in SHOP_TABLES}
+
+    @property
+    def quarantine(self) -> dict[str, DataFrame]:
+        return self.clean.quarantine
+
+
 class Warehouse:
-    """Lazily built warehouse models over the cleaned sources of one folder."""
+    """Warehouse models over the cleaned sources of one folder.
 
-    def __init__(self, sources: CleanSources):
+    Without a store every model is a lazy plan over the raw tables. With a
+    store (`from_dir`), the cleaned sources, the fact and the zip centroids are
+    stored once per input fingerprint and every model reads them from there.
+    """
+
+    def __init__(self, sources, store: TableStore | None = None):
         self.sources = sources
+        self.store = store
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        return cls(load_sources(spark, data_dir))
+    def from_dir(cls, spark: SparkSession, data_dir: str, stored: bool = True) -> "Warehouse":
+        if not stored:
+            return cls(load_sources(spark, data_dir))
+        store = TableStore(spark, shared_path(spark, "store", dataset_tag(data_dir)), data_dir,
+                           SHOP_TABLES)
+        raw = RawTables(spark, data_dir)
+        return cls(StoredSources(lambda: clean_sources(raw), store, raw), store)
+
+    def stored(self, name: str, build) -> DataFrame:
+        return self.store.get(name, build) if self.store is not None else build()
 
     @cached_property
     def staging(self) -> dict[str, DataFrame]:
-        return staging_models(self.sources)
+        return staging_models(self.sources.valid)
 
     @cached_property
     def zip_centroids(self) -> DataFrame:
-        return zip_centroids(self.sources["geolocation"])
+        return self.stored("zip_centroids", lambda: zip_centroids(self.sources["geolocation"]))
 
     @cached_property
     def order_payment_summary(self) -> DataFrame:
@@ -183,8 +228,8 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return fact_orders(self.order_items_enriched, self.sources["market_orders"],
-                           self.order_payment_summary)
+        return self.stored("fact_orders", lambda: fact_orders(
+            self.order_items_enriched, self.sources["market_orders"], self.order_payment_summary))
 
     def marts(self) -> dict[str, DataFrame]:
         """The five dimensions and the fact, by name."""

@@ -66,6 +66,14 @@ SHOP_TABLES = (
 )
 
 
+def dataset_tag(data_dir: str) -> str:
+    """A folder-safe name for one input folder, so outputs of different
+    inputs never mix."""
+    import os
+    import re
+    return re.sub(r"[^A-Za-z0-9.]+", "_", os.path.abspath(data_dir)).strip("_")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
