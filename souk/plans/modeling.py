@@ -212,6 +212,9 @@ def train_classifier(spark: SparkSession, rows: DataFrame, spec: ModelSpec, regi
     split = stratified_split(rows, spec.label, spec.key, TEST_FRACTION, SPLIT_SEED)
     data = assemble(split, spec, levels, [spec.key, spec.label, "split"]).persist()
     train = data.where(F.col("split") == "train")
+    if train.isEmpty():
+        data.unpersist()
+        raise ValueError(f"no complete training rows for {spec.name}")
     weights = balanced_class_weights(train, spec.label)
     train_w = train.join(F.broadcast(weights.select(spec.label, "weight")), spec.label)
     forest = RandomForestClassifier(featuresCol="features", labelCol=spec.label,
@@ -257,6 +260,9 @@ def train_forecaster(spark: SparkSession, lagged: DataFrame, registry: Registry,
                     ["week_start", "product_category_name_en", "items_sold", "split"]).persist()
     train = data.where(F.col("split") == "train") \
         .withColumn("items_sold", F.col("items_sold").cast("double"))
+    if train.isEmpty():
+        data.unpersist()
+        raise ValueError("no training weeks: no category reaches the demand volume minimum")
     gbt = GBTRegressor(featuresCol="features", labelCol="items_sold", **params)
     model = gbt.fit(train)
     test = data.where(F.col("split") == "test")
