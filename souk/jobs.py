@@ -14,7 +14,7 @@ from souk.plans import analytics, cleaning
 from souk.plans.features import Features
 from souk.plans.warehouse import Warehouse
 from souk.session import shared_path
-from souk.sources.raw import RawTables, dataset_tag, read_table, table_path
+from souk.sources.raw import RawTables, dataset_tag, read_table
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -413,8 +413,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.streaming import scoring as streaming
     reg = ensure_champions(spark, data_dir)
     base = output_dir(spark, data_dir, "stream")
+    # requests land as files named scoring_requests*.parquet in the data folder
     queries = streaming.start_scoring_stream(
-        spark, table_path(data_dir, "scoring_requests"), Champions(reg),
+        spark, f"{data_dir.rstrip('/')}/scoring_requests*.parquet", Champions(reg),
         f"{base}/predictions", f"{base}/quarantine", f"{base}/checkpoint")
     streaming.run_until_caught_up(queries)
     return spark.read.parquet(f"{base}/predictions")
@@ -491,7 +492,12 @@ def answer_sql_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = adhoc_sql.screen_sql(read_table(spark, data_dir, "sql_requests"))
     out = output_dir(spark, data_dir, "answers", uuid.uuid4().hex)
     status = adhoc_sql.run_readonly(spark, screened, out)
-    return status.join(spark.read.parquet(out), "query_id", "left")
+    if not status.where(F.col("status") == "ok").isEmpty():
+        answers = spark.read.parquet(out)
+    else:
+        answers = spark.createDataFrame([], "row_number bigint, row_json string, query_id bigint")
+    return status.join(answers, "query_id", "left") \
+        .select("query_id", "status", "error", "row_number", "row_json")
 
 
 # --- nearest neighbours ----------------------------------------------------------------

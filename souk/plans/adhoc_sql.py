@@ -70,43 +70,50 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame], prefix: st
         df.createOrReplaceTempView(prefix + name)
 
 
+def _run_one(spark: SparkSession, query_id: int, sql: str, out_path: str, row_limit: int,
+             time_limit: float) -> tuple:
+    escape = engine_escape(sql)
+    if escape:
+        return (query_id, "refused", f"engine:{escape}")
+    sc = spark.sparkContext
+    group = f"adhoc-{uuid.uuid4().hex}"
+    # job groups are per thread, so concurrent statements cancel independently
+    sc.setJobGroup(group, f"ad hoc query {query_id}", interruptOnCancel=True)
+    timer = threading.Timer(time_limit, sc.cancelJobGroup, [group])
+    timer.start()
+    try:
+        result = spark.sql(sql).limit(row_limit)
+        rows = result.select(
+            F.monotonically_increasing_id().alias("row_number"),
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row_json"))
+        rows.write.mode("overwrite").parquet(f"{out_path}/query_id={query_id}")
+        return (query_id, "ok", None)
+    except Exception as exc:
+        if not timer.is_alive() and "cancel" in str(exc).lower():
+            return (query_id, "timeout", None)
+        return (query_id, "error", str(exc).splitlines()[0][:300])
+    finally:
+        timer.cancel()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
 def run_readonly(spark: SparkSession, screened: DataFrame, out_path: str,
-                 row_limit: int = ROW_LIMIT, time_limit: float = TIME_LIMIT_SECONDS) -> DataFrame:
+                 row_limit: int = ROW_LIMIT, time_limit: float = TIME_LIMIT_SECONDS,
+                 parallel: int = 8) -> DataFrame:
     """Run each accepted statement on the registered views and write its rows.
 
-    Results go straight from the executors to `out_path` as
-    (query_id, row_number, row_json); only the statement text and a status
-    pass through the driver. A statement exceeding the time limit is
-    cancelled. Returns the per-statement status table.
+    Results go straight from the executors to `out_path/query_id=<id>` as
+    (row_number, row_json); only the statement text and a status pass through
+    the driver. Statements run `parallel` at a time as concurrent Spark jobs;
+    one exceeding the time limit is cancelled. Returns the per-statement
+    status table (query_id, status, error).
     """
-    sc = spark.sparkContext
-    statuses = []
-    spark.createDataFrame([], "query_id bigint, row_number bigint, row_json string") \
-        .write.mode("overwrite").parquet(out_path)
-    accepted = screened.where("accepted").select("query_id", "safe_sql").orderBy("query_id")
-    for row in accepted.toLocalIterator():
-        escape = engine_escape(row.safe_sql)
-        if escape:
-            statuses.append((row.query_id, "refused", f"engine:{escape}", 0))
-            continue
-        group = f"adhoc-{uuid.uuid4().hex}"
-        sc.setJobGroup(group, f"ad hoc query {row.query_id}", interruptOnCancel=True)
-        timer = threading.Timer(time_limit, sc.cancelJobGroup, [group])
-        timer.start()
-        try:
-            result = spark.sql(row.safe_sql).limit(row_limit)
-            rows = result.select(
-                F.lit(row.query_id).cast("bigint").alias("query_id"),
-                F.monotonically_increasing_id().alias("row_number"),
-                F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row_json"))
-            rows.write.mode("append").parquet(out_path)
-            statuses.append((row.query_id, "ok", None, 0))
-        except Exception as exc:
-            timed_out = not timer.is_alive() and "cancel" in str(exc).lower()
-            statuses.append((row.query_id, "timeout" if timed_out else "error",
-                             str(exc).splitlines()[0][:300] if not timed_out else None, 0))
-        finally:
-            timer.cancel()
-            sc.setLocalProperty("spark.jobGroup.id", None)
-    return spark.createDataFrame(
-        statuses, "query_id bigint, status string, error string, spare int").drop("spare")
+    from concurrent.futures import ThreadPoolExecutor
+
+    accepted = screened.where("accepted").select("query_id", "safe_sql")
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(_run_one, spark, r.query_id, r.safe_sql, out_path, row_limit,
+                               time_limit)
+                   for r in accepted.toLocalIterator()]
+        statuses = [f.result() for f in futures]
+    return spark.createDataFrame(statuses, "query_id bigint, status string, error string")

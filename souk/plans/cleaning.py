@@ -288,16 +288,26 @@ class CleanSources:
         return self.valid[name]
 
 
-def clean_sources(raw: RawTables) -> CleanSources:
+def clean_sources(raw: RawTables, materialize=None) -> CleanSources:
     """Quarantine rows that break a constraint; parents are checked against
-    their valid rows, so the written tables keep every foreign key."""
+    their valid rows, so the written tables keep every foreign key.
+
+    `materialize(name, valid, quarantine)`, when given, stores each table as
+    soon as it is checked and returns the stored valid rows; children are then
+    checked against the stored parent instead of re-running its checks, which
+    keeps every table's plan one level deep. Tables go parents first.
+    """
     prepared = prepare_sources(raw)
     valid: dict[str, DataFrame] = {}
     quarantine: dict[str, DataFrame] = {}
     for name in SHOP_TABLES:
         flagged = flag_rules(name, prepared[name], valid, distinct_parents=False)
-        valid[name] = flagged.where(F.size("broken_rules") == 0).drop("broken_rules")
-        quarantine[name] = flagged.where(F.size("broken_rules") > 0)
+        good = flagged.where(F.size("broken_rules") == 0).drop("broken_rules")
+        bad = flagged.where(F.size("broken_rules") > 0)
+        if materialize is not None:
+            good = materialize(name, good, bad)
+        valid[name] = good
+        quarantine[name] = bad
     return CleanSources(prepared, valid, quarantine, raw)
 
 

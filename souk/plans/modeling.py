@@ -79,6 +79,13 @@ MODELS = {m.name: m for m in (DELIVERY_DELAY, REVIEW_NEGATIVE, WEEKLY_DEMAND)}
 FOREST_PARAMS = dict(numTrees=200, maxDepth=12, minInstancesPerNode=5,
                      featureSubsetStrategy="sqrt", seed=42)
 BOOSTING_PARAMS = dict(maxIter=300, maxDepth=4, stepSize=0.05, seed=42)
+# Execution settings that leave the fitted trees unchanged: more tree nodes per
+# pass over the data (fewer passes for 200 deep trees) and cached node ids.
+FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+BOOSTING_EXECUTION = dict(cacheNodeIds=True)
+# Weekly demand rows number categories x weeks, whatever the order volume, so
+# boosting runs on few partitions and its 300 sequential rounds schedule few tasks.
+DEMAND_ROWS_PER_PARTITION = 50_000
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
@@ -218,7 +225,7 @@ def train_classifier(spark: SparkSession, rows: DataFrame, spec: ModelSpec, regi
     weights = balanced_class_weights(train, spec.label)
     train_w = train.join(F.broadcast(weights.select(spec.label, "weight")), spec.label)
     forest = RandomForestClassifier(featuresCol="features", labelCol=spec.label,
-                                    weightCol="weight", **params)
+                                    weightCol="weight", **params, **FOREST_EXECUTION)
     model = forest.fit(train_w.withColumn(spec.label, F.col(spec.label).cast("double")))
     test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(
@@ -256,14 +263,18 @@ def train_forecaster(spark: SparkSession, lagged: DataFrame, registry: Registry,
     params = {**BOOSTING_PARAMS, **(boosting_params or {})}
     levels = _levels_from(encoding.vocabulary(lagged, spec.categorical))
     split = demand.demand_time_split(lagged)
+    parts = max(1, min(lagged.sparkSession.sparkContext.defaultParallelism,
+                       -(-lagged.count() // DEMAND_ROWS_PER_PARTITION)))
     data = assemble(split, spec, levels,
-                    ["week_start", "product_category_name_en", "items_sold", "split"]).persist()
+                    ["week_start", "product_category_name_en", "items_sold", "split"]) \
+        .coalesce(parts).persist()
     train = data.where(F.col("split") == "train") \
         .withColumn("items_sold", F.col("items_sold").cast("double"))
     if train.isEmpty():
         data.unpersist()
         raise ValueError("no training weeks: no category reaches the demand volume minimum")
-    gbt = GBTRegressor(featuresCol="features", labelCol="items_sold", **params)
+    gbt = GBTRegressor(featuresCol="features", labelCol="items_sold", **params,
+                       **BOOSTING_EXECUTION)
     model = gbt.fit(train)
     test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(

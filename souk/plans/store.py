@@ -48,6 +48,12 @@ class TableStore:
                 entries.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
         return json.dumps(sorted(entries))
 
+    def has(self, name: str) -> bool:
+        if name in self._frames:
+            return True
+        done, fs = self._fs(f"{self.root}/{name}/{self.key}/_SUCCESS")
+        return bool(fs.exists(done))
+
     def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table `name`, building and storing it first if needed.
 

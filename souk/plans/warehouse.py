@@ -133,21 +133,25 @@ def fact_orders(items_enriched: DataFrame, orders: DataFrame,
 class StoredSources:
     """Valid source tables read from a TableStore.
 
-    The cleaning plan is only constructed when a table is missing from the
-    store, so jobs over an already-built store skip it entirely.
+    The cleaning plan is only constructed when the store lacks the tables;
+    then all nine are checked and stored parents first, each child checked
+    against its stored parent.
     """
 
-    def __init__(self, make_clean, store: TableStore, raw):
-        self._make_clean, self.store, self.raw = make_clean, store, raw
+    def __init__(self, store: TableStore, raw):
+        self.store, self.raw = store, raw
         self._clean: CleanSources | None = None
 
     @property
     def clean(self) -> CleanSources:
         if self._clean is None:
-            self._clean = self._make_clean()
+            self._clean = clean_sources(
+                self.raw, lambda name, good, bad: self.store.get(f"sources/{name}", lambda: good))
         return self._clean
 
     def __getitem__(self, name: str) -> DataFrame:
+        if not self.store.has(f"sources/{name}"):
+            return self.clean.valid[name]
         return self.store.get(f"sources/{name}", lambda: self.clean.valid[name])
 
     @property
@@ -177,8 +181,7 @@ class Warehouse:
             return cls(load_sources(spark, data_dir))
         store = TableStore(spark, shared_path(spark, "store", dataset_tag(data_dir)), data_dir,
                            SHOP_TABLES)
-        raw = RawTables(spark, data_dir)
-        return cls(StoredSources(lambda: clean_sources(raw), store, raw), store)
+        return cls(StoredSources(store, RawTables(spark, data_dir)), store)
 
     def stored(self, name: str, build) -> DataFrame:
         return self.store.get(name, build) if self.store is not None else build()
