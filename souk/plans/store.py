@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -21,12 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.sources.raw import table_path
 
 
+def code_fingerprint() -> str:
+    """Hash of the package's source, so that changed code never reads tables
+    that older code stored."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for dirpath, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(dirpath, f), "rb") as fh:
+                    h.update(f.encode() + fh.read())
+    return h.hexdigest()
+
+
 class TableStore:
     """Write-once, fingerprint-checked tables under `root`."""
 
     def __init__(self, spark: SparkSession, root: str, data_dir: str, inputs: Sequence[str]):
         self.spark, self.root = spark, root.rstrip("/")
-        self.fingerprint = self._fingerprint([table_path(data_dir, n) for n in inputs])
+        self.fingerprint = self._fingerprint([table_path(data_dir, n) for n in inputs]) \
+            + code_fingerprint()
         self.key = hashlib.sha256(self.fingerprint.encode("utf-8")).hexdigest()[:20]
         self._frames: dict[str, DataFrame] = {}
 

@@ -63,9 +63,11 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
 
 def order_payment_summary(payments: DataFrame) -> DataFrame:
     """Per order: total paid, distinct payment types, largest installment count."""
+    # a per-order set of payment types is tiny, and collecting it combines
+    # map-side in one shuffle where a distinct count would need two
     return payments.groupBy("order_id").agg(
         F.sum("payment_value").cast("decimal(20,2)").alias("total_payment_value"),
-        F.count_distinct("payment_type").alias("payment_methods_count"),
+        F.size(F.collect_set("payment_type")).cast("bigint").alias("payment_methods_count"),
         F.max("payment_installments").alias("max_installments"))
 
 
