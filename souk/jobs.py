@@ -412,10 +412,13 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans.scoring import Champions
     from souk.streaming import scoring as streaming
     reg = ensure_champions(spark, data_dir)
-    base = output_dir(spark, data_dir, "stream")
+    champions = Champions(reg)
+    # one stream state per set of champions: a restart with the same champions
+    # resumes, new champions score the requests afresh
+    base = output_dir(spark, data_dir, "stream", champions.tag())
     # requests land as files named scoring_requests*.parquet in the data folder
     queries = streaming.start_scoring_stream(
-        spark, f"{data_dir.rstrip('/')}/scoring_requests*.parquet", Champions(reg),
+        spark, f"{data_dir.rstrip('/')}/scoring_requests*.parquet", champions,
         f"{base}/predictions", f"{base}/quarantine", f"{base}/checkpoint")
     streaming.run_until_caught_up(queries)
     return spark.read.parquet(f"{base}/predictions")

@@ -80,9 +80,10 @@ FOREST_PARAMS = dict(numTrees=200, maxDepth=12, minInstancesPerNode=5,
                      featureSubsetStrategy="sqrt", seed=42)
 BOOSTING_PARAMS = dict(maxIter=300, maxDepth=4, stepSize=0.05, seed=42)
 # Execution settings that leave the fitted trees unchanged: more tree nodes per
-# pass over the data (fewer passes for 200 deep trees) and cached node ids.
+# pass over the data (fewer passes for 200 deep trees) and cached node ids for
+# the forest; for boosting, lineage cut every 30 rounds instead of every 10.
 FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
-BOOSTING_EXECUTION = dict(cacheNodeIds=True)
+BOOSTING_EXECUTION = dict(checkpointInterval=30)
 # Weekly demand rows number categories x weeks, whatever the order volume, so
 # boosting runs on few partitions and its 300 sequential rounds schedule few tasks.
 DEMAND_ROWS_PER_PARTITION = 50_000
