@@ -513,3 +513,7 @@ def embedding_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_embedding_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.operators.neighbours import approx_top_k
     return approx_top_k(read_table(spark, data_dir, "embeddings"))
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.payment_type_mix(_wh(spark, data_dir).sources["order_payments"])

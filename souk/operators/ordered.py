@@ -29,16 +29,15 @@ def prefix_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     by the caller, since their relative order is otherwise arbitrary.
     """
     group_cols = list(group_cols)
-    if not group_cols:
-        out = prefix_totals(df.withColumn("_all", F.lit(0)), ["_all"], order_col, sum_cols,
-                            tie_cols, buckets, next_value)
-        return out.drop("_all")
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = (df.groupBy(*group_cols)
-            .agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
-                 .alias("_cuts")))
-    # One row of cut points per group: small whenever the groups are few.
-    keyed = df.join(F.broadcast(cuts), group_cols, "left")
+    cut_points = F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
+    if group_cols:
+        cuts = df.groupBy(*group_cols).agg(cut_points.alias("_cuts"))
+        # one row of cut points per group: small whenever the groups are few
+        keyed = df.join(F.broadcast(cuts), group_cols, "left")
+    else:
+        # a single set of cut points travels as a scalar subquery value
+        keyed = df.withColumn("_cuts", df.agg(cut_points).scalar())
     keyed = keyed.withColumn(
         "_bucket",
         F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= F.col(order_col).cast("double"))),
@@ -46,6 +45,7 @@ def prefix_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     totals = keyed.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sum_cols],
         F.min(order_col).alias("_bucket_min"))
+    # one row per group and bucket; without groups this window holds only the buckets
     w_b = Window.partitionBy(*group_cols).orderBy("_bucket")
     before_b = w_b.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

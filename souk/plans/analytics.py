@@ -212,3 +212,16 @@ def repeat_customers_by_state(customers: DataFrame, orders: DataFrame) -> DataFr
                     F.coalesce("people", F.lit(0)).alias("people"),
                     F.coalesce("repeat_people", F.lit(0)).alias("repeat_people"),
                     (F.col("repeat_people") / F.col("people")).alias("repeat_share")))
+
+
+def payment_type_mix(payments: DataFrame) -> DataFrame:
+    """Per payment type: orders using it, payments, value paid and its share
+    of all value paid; `not_defined` is a type like any other."""
+    per_type = payments.groupBy("payment_type").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("payment_value").cast("decimal(20,2)").alias("value"))
+    total = payments.agg(F.sum("payment_value")).scalar()
+    return per_type.select("payment_type", "orders", "payments", "value",
+                           (F.col("value").cast("double") / total.cast("double"))
+                           .alias("value_share"))

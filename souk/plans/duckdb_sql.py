@@ -599,3 +599,10 @@ SELECT vec_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbour_id) AS rank FROM d)
 WHERE rank <= 6
 """
+
+PAYMENT_TYPE_MIX = CLEAN + """
+SELECT payment_type, count(DISTINCT order_id) AS orders, count(*) AS payments,
+       CAST(sum(payment_value) AS DECIMAL(20,2)) AS value,
+       CAST(sum(payment_value) AS DOUBLE) / (SELECT CAST(sum(payment_value) AS DOUBLE) FROM pay_ok) AS value_share
+FROM pay_ok GROUP BY 1
+"""
