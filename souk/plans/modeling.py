@@ -33,7 +33,7 @@ CLASSIFIER_CATEGORICAL = ["customer_state", "seller_state", "product_category_na
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a model reads, predicts and how it is judged."""
+    """What a model reads, what it predicts and which metric decides promotion."""
 
     name: str
     feature_table: str
