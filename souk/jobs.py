@@ -367,6 +367,11 @@ def ensure_champions(spark: SparkSession, data_dir: str):
     return reg
 
 
+def current_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from souk.plans import modeling
+    return modeling.current_champions(spark, ensure_champions(spark, data_dir))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import modeling
     return modeling.feature_importances(spark, ensure_champions(spark, data_dir))

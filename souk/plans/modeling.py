@@ -368,3 +368,18 @@ def score_split_with_champion(rows: DataFrame, spec: ModelSpec, registry: Regist
         .withColumn("prediction", F.col("prediction").cast("int"))
     return (full.where(F.col("split") == "train").drop("split"),
             full.where(F.col("split") == "test").drop("split"))
+
+
+def current_champions(spark: SparkSession, registry: Registry) -> DataFrame:
+    """Each model's champion: version, metric, feature layout and saved model."""
+    rows = []
+    for spec in MODELS.values():
+        champ = registry.champion(spec.name)
+        if champ is None:
+            continue
+        rows.append((spec.name, champ.version, spec.metric,
+                     (champ.metrics or {}).get(spec.metric), list(champ.feature_columns),
+                     champ.model_path))
+    return spark.createDataFrame(
+        rows, "model_name string, version int, metric string, metric_value double, "
+              "feature_columns array<string>, model_path string")

@@ -59,6 +59,7 @@ def test_load_quarantines_and_counts(spark, sf0001, dirty_dir, tmp_path):
     rules = sorted(r for row in q.collect() for r in row.broken_rules)
     assert rules == sorted(["max_length:review_comment_title", "score_range"]
                            + ["missing_parent:order_id"] * (2 + children["order_reviews"]))
+    assert not [p for p in os.listdir(tmp_path / "a") if p.startswith("_staging")]
     again = loading.load_raw_sources(spark, dirty_dir, str(tmp_path / "b")).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, report.values()))
     for name in SHOP_TABLES:
