@@ -606,3 +606,149 @@ SELECT payment_type, count(DISTINCT order_id) AS orders, count(*) AS payments,
        CAST(sum(payment_value) AS DOUBLE) / (SELECT CAST(sum(payment_value) AS DOUBLE) FROM pay_ok) AS value_share
 FROM pay_ok GROUP BY 1
 """
+
+# Required request fields and their kinds, per model.
+_REQUEST_FIELDS = {
+    "delivery_delay_classifier": {
+        "month": "int", "day_of_week": "int", "is_weekend": "boolean",
+        "seller_customer_distance_km": "double", "order_price": "double",
+        "order_freight_value": "double", "item_count": "int", "order_total_payment_value": "double",
+        "payment_methods_count": "int", "max_installments": "int", "customer_state": "string",
+        "seller_state": "string", "product_category_name_en": "string"},
+    "review_negative_classifier": {
+        "month": "int", "day_of_week": "int", "is_weekend": "boolean",
+        "seller_customer_distance_km": "double", "order_price": "double",
+        "order_freight_value": "double", "item_count": "int", "order_total_payment_value": "double",
+        "payment_methods_count": "int", "max_installments": "int", "delivery_days": "double",
+        "delivery_delta_days": "double", "was_late": "int", "customer_state": "string",
+        "seller_state": "string", "product_category_name_en": "string"},
+    "weekly_demand_forecaster": {
+        "lag_1": "double", "lag_2": "double", "lag_3": "double", "lag_4": "double",
+        "rolling_mean_4": "double", "month": "int", "week_of_year": "int",
+        "product_category_name_en": "string"},
+}
+
+
+def _field_check(name: str, kind: str) -> str:
+    t = f"json_type(jbody, '$.\"{name}\"')"
+    ok = {"string": f"{t} = 'VARCHAR'",
+          "boolean": f"{t} = 'BOOLEAN'",
+          "double": f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE')",
+          "int": (f"({t} IN ('BIGINT', 'UBIGINT') OR ({t} = 'DOUBLE' AND "
+                  f"TRY_CAST(json_extract(jbody, '$.\"{name}\"') AS DOUBLE) = "
+                  f"floor(TRY_CAST(json_extract(jbody, '$.\"{name}\"') AS DOUBLE))))")}[kind]
+    return (f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN 'missing:{name}' "
+            f"WHEN NOT ({ok}) THEN 'type:{name}' END")
+
+
+VALIDATE_SCORING_REQUESTS = """
+WITH r0 AS (
+  SELECT *, coalesce(json_valid(body), false) AS ok_json FROM scoring_requests),
+r1 AS (
+  SELECT *, CASE WHEN ok_json THEN body ELSE '[]' END AS vbody FROM r0),
+r AS (
+  SELECT *, ok_json AND json_type(vbody) = 'OBJECT' AS is_object,
+         CASE WHEN ok_json AND json_type(vbody) = 'OBJECT' THEN vbody ELSE '{}' END AS jbody
+  FROM r1),
+e AS (
+  SELECT request_id, received_at, model_name,
+    list_sort(list_distinct(list_filter(
+      [CASE WHEN model_name IS NULL OR model_name NOT IN ('delivery_delay_classifier',
+            'review_negative_classifier', 'weekly_demand_forecaster') THEN 'unknown_model' END,
+       CASE WHEN NOT is_object THEN 'invalid_json' END]
+      || CASE WHEN NOT is_object THEN []
+""" + "".join(
+    f"              WHEN model_name = '{m}' THEN [{', '.join(_field_check(n, k) for n, k in f.items())}]\n"
+    for m, f in _REQUEST_FIELDS.items()) + """
+              ELSE [] END,
+      lambda x: x IS NOT NULL))) AS errors
+  FROM r)
+SELECT request_id, received_at, model_name, len(errors) = 0 AS valid, errors FROM e
+"""
+
+LOAD_RAW_SOURCES = CLEAN + """
+, counts AS (
+  SELECT 'category_translation' AS source_table, (SELECT count(*) FROM category_translation) AS rows_read,
+         0 AS rows_deduplicated, (SELECT count(*) FROM tr_all) - (SELECT count(*) FROM category_translation) AS rows_added,
+         (SELECT count(*) FROM tr_ok) AS rows_written
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), 0, 0, (SELECT count(*) FROM prod_ok)
+  UNION ALL SELECT 'sellers', (SELECT count(*) FROM sellers), 0, 0, (SELECT count(*) FROM sel_ok)
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM customers), 0, 0, (SELECT count(*) FROM cust_ok)
+  UNION ALL SELECT 'geolocation', (SELECT count(*) FROM geolocation), 0, 0, (SELECT count(*) FROM geo_ok)
+  UNION ALL SELECT 'market_orders', (SELECT count(*) FROM market_orders), 0, 0, (SELECT count(*) FROM ord_ok)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), 0, 0, (SELECT count(*) FROM item_ok)
+  UNION ALL SELECT 'order_payments', (SELECT count(*) FROM order_payments), 0, 0, (SELECT count(*) FROM pay_ok)
+  UNION ALL SELECT 'order_reviews', (SELECT count(*) FROM order_reviews),
+         (SELECT count(*) - count(DISTINCT review_id) FROM order_reviews), 0, (SELECT count(*) FROM rev_ok))
+SELECT source_table, rows_read, rows_deduplicated, rows_added,
+       rows_read - rows_deduplicated + rows_added - rows_written AS rows_quarantined, rows_written
+FROM counts
+"""
+
+# (table CTE, not-null columns, max lengths, key, parents as (column, parent CTE, parent column))
+_RULES = [
+    ("category_translation", "tr_all",
+     ["product_category_name", "product_category_name_english"],
+     {"product_category_name": 100, "product_category_name_english": 100},
+     ["product_category_name"], []),
+    ("products", "prod_t", ["product_id"], {"product_id": 32, "product_category_name": 100},
+     ["product_id"], [("product_category_name", "tr_all", "product_category_name")]),
+    ("sellers", "sellers", ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"],
+     {"seller_id": 32, "seller_zip_code_prefix": 5, "seller_city": 100, "seller_state": 2},
+     ["seller_id"], []),
+    ("customers", "customers", ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
+                                "customer_city", "customer_state"],
+     {"customer_id": 32, "customer_unique_id": 32, "customer_zip_code_prefix": 5,
+      "customer_city": 100, "customer_state": 2}, ["customer_id"], []),
+    ("geolocation", "geo_t", ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
+                              "geolocation_city", "geolocation_state"],
+     {"geolocation_zip_code_prefix": 5, "geolocation_city": 100, "geolocation_state": 2}, [], []),
+    ("market_orders", "ord_typed", ["order_id", "customer_id", "order_status",
+                                    "order_purchase_timestamp", "order_estimated_delivery_date"],
+     {"order_id": 32, "customer_id": 32, "order_status": 20}, ["order_id"],
+     [("customer_id", "customers", "customer_id")]),
+    ("order_items", "item_typed", ["order_id", "order_item_id", "product_id", "seller_id",
+                                   "shipping_limit_date", "price", "freight_value"],
+     {"order_id": 32, "product_id": 32, "seller_id": 32}, ["order_id", "order_item_id"],
+     [("order_id", "ord_typed", "order_id"), ("product_id", "prod_t", "product_id"),
+      ("seller_id", "sellers", "seller_id")]),
+    ("order_payments", "pay_typed", ["order_id", "payment_sequential", "payment_type",
+                                     "payment_installments", "payment_value"],
+     {"order_id": 32, "payment_type": 20}, ["order_id", "payment_sequential"],
+     [("order_id", "ord_typed", "order_id")]),
+    ("order_reviews", "rev_typed", ["review_id", "order_id", "review_score", "review_creation_date"],
+     {"review_id": 32, "order_id": 32, "review_comment_title": 255}, ["review_id"],
+     [("order_id", "ord_typed", "order_id")]),
+]
+
+
+def _violations() -> str:
+    parts = []
+    for table, cte, not_null, lengths, key, parents in _RULES:
+        parts += [f"SELECT '{table}' AS t, 'not_null:{c}' AS r FROM {cte} WHERE {c} IS NULL"
+                  for c in not_null]
+        parts += [f"SELECT '{table}', 'max_length:{c}' FROM {cte} WHERE length({c}) > {n}"
+                  for c, n in lengths.items()]
+        if table == "order_reviews":
+            parts.append(f"SELECT '{table}', 'score_range' FROM {cte} "
+                         "WHERE NOT (review_score BETWEEN 1 AND 5)")
+        if key:
+            cols = ", ".join(key)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            parts.append(f"SELECT '{table}', 'duplicate_key' FROM (SELECT {cols}, count(*) OVER "
+                         f"(PARTITION BY {cols}) AS k FROM {cte}) WHERE k > 1 AND {nn}")
+        parts += [f"SELECT '{table}', 'missing_parent:{c}' FROM {cte} x WHERE {c} IS NOT NULL "
+                  f"AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{c})"
+                  for c, p, pc in parents]
+    return "\n  UNION ALL ".join(parts)
+
+
+SOURCE_CONSTRAINT_VIOLATIONS = CLEAN + f"""
+, prod_t AS (SELECT product_id, product_category_name FROM products),
+geo_t AS (SELECT geolocation_zip_code_prefix, {_dec('geolocation_lat', 10, 7)} AS geolocation_lat,
+                 {_dec('geolocation_lng', 10, 7)} AS geolocation_lng, geolocation_city,
+                 geolocation_state FROM geolocation),
+v AS (
+  {_violations()})
+SELECT t AS source_table, r AS rule, count(*) AS failing_rows FROM v GROUP BY 1, 2
+"""

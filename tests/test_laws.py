@@ -148,3 +148,20 @@ def test_request_validation(spark):
     assert got["r6"] == (False, ["unknown_model"])
     assert got["r7"] == (False, ["missing:lag_2"])
     assert got["r8"] == (False, ["invalid_json"])
+
+
+def test_approx_drift_jobs_within_stated_error(spark, sf001):
+    from souk import jobs
+    exact = {r.column_name: r for r in jobs.numeric_drift(spark, sf001).collect()}
+    approx = {r.column_name: r for r in jobs.approx_numeric_drift(spark, sf001).collect()}
+    assert set(exact) == set(approx) and exact
+    for name, e in exact.items():
+        a = approx[name]
+        assert abs(a.ks_statistic - e.ks_statistic) <= 0.01
+        if e.wasserstein_norm is None:
+            assert a.wasserstein_norm is None
+            continue
+        bound = 0.005 if e.wasserstein_norm < 0.1 else 0.05 * e.wasserstein_norm
+        assert abs(a.wasserstein_norm - e.wasserstein_norm) <= max(bound, 0.05 * e.wasserstein_norm)
+        if a.drifted != e.drifted:
+            assert abs(e.wasserstein_norm - 0.1) <= bound

@@ -21,7 +21,8 @@ NAMES = [
     "incomplete_feature_rows", "one_hot_vocabulary", "balanced_class_weights",
     "demand_volume_filter", "dense_weekly_demand", "demand_lag_features", "demand_time_split",
     "classification_metrics", "roc_auc", "confusion_matrix", "forecast_metrics",
-    "performance_comparison", "screen_sql", "embedding_top_k",
+    "performance_comparison", "screen_sql", "embedding_top_k", "validate_scoring_requests",
+    "load_raw_sources", "source_constraint_violations",
 ]
 
 
