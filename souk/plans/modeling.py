@@ -82,7 +82,7 @@ BOOSTING_PARAMS = dict(maxIter=300, maxDepth=4, stepSize=0.05, seed=42)
 # Execution settings that leave the fitted trees unchanged: more tree nodes per
 # pass over the data (fewer passes for 200 deep trees) and cached node ids for
 # the forest; for boosting, lineage cut every 30 rounds instead of every 10.
-FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+FOREST_EXECUTION = dict(cacheNodeIds=True)
 BOOSTING_EXECUTION = dict(checkpointInterval=30)
 # Weekly demand rows number categories x weeks, whatever the order volume, so
 # boosting runs on few partitions and its 300 sequential rounds schedule few tasks.
@@ -208,6 +208,24 @@ def load_model(spec: ModelSpec, path: str):
 
 # --- training ------------------------------------------------------------------
 
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text) // (1024 * 1024)
+
+
+def _aggregation_memory_mb(spark: SparkSession) -> int:
+    """Histogram memory per pass for the forest: half an executor's heap,
+    between MLlib's default of 256 MB and 1 GB. More memory means more tree
+    nodes per pass over the data and so fewer passes; the trees are the same
+    either way."""
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    return max(256, min(1024, _memory_mb(heap) // 2))
+
 def _levels_from(vocab: DataFrame) -> list[tuple[str, str]]:
     return encoding.vocabulary_levels(vocab)
 
@@ -225,8 +243,11 @@ def train_classifier(spark: SparkSession, rows: DataFrame, spec: ModelSpec, regi
         raise ValueError(f"no complete training rows for {spec.name}")
     weights = balanced_class_weights(train, spec.label)
     train_w = train.join(F.broadcast(weights.select(spec.label, "weight")), spec.label)
+    execution = {"maxMemoryInMB": _aggregation_memory_mb(spark), **FOREST_EXECUTION}
+    model_params = {k: v for k, v in params.items() if k not in execution}
+    execution.update({k: v for k, v in params.items() if k in execution})
     forest = RandomForestClassifier(featuresCol="features", labelCol=spec.label,
-                                    weightCol="weight", **params, **FOREST_EXECUTION)
+                                    weightCol="weight", **model_params, **execution)
     model = forest.fit(train_w.withColumn(spec.label, F.col(spec.label).cast("double")))
     test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(
