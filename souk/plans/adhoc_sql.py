@@ -91,7 +91,8 @@ def _run_one(spark: SparkSession, query_id: int, sql: str, out_path: str, row_li
     except Exception as exc:
         if not timer.is_alive() and "cancel" in str(exc).lower():
             return (query_id, "timeout", None)
-        return (query_id, "error", str(exc).splitlines()[0][:300])
+        lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
+        return (query_id, "error", (lines[0] if lines else type(exc).__name__)[:300])
     finally:
         timer.cancel()
         sc.setLocalProperty("spark.jobGroup.id", None)
