@@ -132,6 +132,18 @@ def fact_orders(items_enriched: DataFrame, orders: DataFrame,
                 "product_category_name_en", "seller_state"))
 
 
+def date_clustered(fact: DataFrame) -> DataFrame:
+    """The fact laid out by purchase date for storage.
+
+    Range partitioning on (order_date, order_id) gives every file a narrow
+    date range, so date filters skip whole files; the order id lets the range
+    sampler split a date that holds a large share of all items.
+    """
+    n = fact.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return fact.repartitionByRange(int(n), "order_date", "order_id") \
+        .sortWithinPartitions("order_date", "order_id")
+
+
 class StoredSources:
     """Valid source tables read from a TableStore.
 
@@ -233,8 +245,8 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self.stored("fact_orders", lambda: fact_orders(
-            self.order_items_enriched, self.sources["market_orders"], self.order_payment_summary))
+        return self.stored("fact_orders", lambda: date_clustered(fact_orders(
+            self.order_items_enriched, self.sources["market_orders"], self.order_payment_summary)))
 
     def marts(self) -> dict[str, DataFrame]:
         """The five dimensions and the fact, by name."""
