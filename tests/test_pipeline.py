@@ -1,15 +1,13 @@
 """End-to-end behaviour of loads, data tests, the model registry, batch and
 stream scoring, and the schema catalog."""
 
-import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from souk import jobs
-from souk.plans import catalog, cleaning, loading, modeling, scoring
+from souk.plans import cleaning, loading, modeling, scoring
 from souk.plans.features import Features
 from souk.plans.warehouse import Warehouse
 from souk.sources.raw import SHOP_TABLES, RAW_SCHEMAS, RawTables
