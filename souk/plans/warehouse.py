@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from souk.plans.cleaning import CleanSources, clean_sources, load_sources
 from souk.plans.store import TableStore
-from souk.session import shared_path
+from souk.session import has_shared_root, shared_path
 from souk.sources.raw import SHOP_TABLES, RawTables, dataset_tag
 
 
@@ -191,7 +191,8 @@ class Warehouse:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, stored: bool = True) -> "Warehouse":
-        if not stored:
+        if not stored or not has_shared_root(spark):
+            # without a shared folder nothing can be stored: plan from raw tables
             return cls(load_sources(spark, data_dir))
         store = TableStore(spark, shared_path(spark, "store", dataset_tag(data_dir)), data_dir,
                            SHOP_TABLES)

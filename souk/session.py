@@ -22,6 +22,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_shared_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "souk", *[p.strip("/") for p in parts]])
 
