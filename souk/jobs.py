@@ -333,16 +333,20 @@ def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_delivery_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import modeling
-    rows = modeling.training_frames(_ft(spark, data_dir))[modeling.DELIVERY_DELAY.name]
+    ft = _ft(spark, data_dir)
+    rows = modeling.training_frames(ft)[modeling.DELIVERY_DELAY.name]
     return modeling.train_classifier(spark, rows, modeling.DELIVERY_DELAY,
-                                     registry_for(spark, data_dir))
+                                     registry_for(spark, data_dir),
+                                     all_rows=ft.ml_delivery_delay_features)
 
 
 def train_review_negative_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import modeling
-    rows = modeling.training_frames(_ft(spark, data_dir))[modeling.REVIEW_NEGATIVE.name]
+    ft = _ft(spark, data_dir)
+    rows = modeling.training_frames(ft)[modeling.REVIEW_NEGATIVE.name]
     return modeling.train_classifier(spark, rows, modeling.REVIEW_NEGATIVE,
-                                     registry_for(spark, data_dir))
+                                     registry_for(spark, data_dir),
+                                     all_rows=ft.ml_review_features)
 
 
 def train_demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,8 +393,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its errors; invalid ones are also written to quarantine."""
     from souk.plans import scoring
-    return scoring.validate_requests(_requests(spark, data_dir)).drop("body")
+    checked = scoring.validate_requests(_requests(spark, data_dir))
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(
+        output_dir(spark, data_dir, "quarantine", "invalid_requests"))
+    return checked.drop("body")
 
 
 def aligned_request_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,9 +231,20 @@ def _levels_from(vocab: DataFrame) -> list[tuple[str, str]]:
 
 
 def train_classifier(spark: SparkSession, rows: DataFrame, spec: ModelSpec, registry: Registry,
-                     forest_params: dict | None = None) -> DataFrame:
-    """Fit, evaluate on a stratified hold-out, log a version and maybe promote."""
+                     forest_params: dict | None = None,
+                     all_rows: DataFrame | None = None) -> DataFrame:
+    """Fit, evaluate on a stratified hold-out, log a version and maybe promote.
+
+    `rows` are the complete rows; when the whole feature table is passed as
+    `all_rows`, the count and share of rows dropped for a missing feature or
+    label are logged with the run.
+    """
     params = {**FOREST_PARAMS, **(forest_params or {})}
+    dropped = {}
+    if all_rows is not None:
+        report = incomplete_rows_report(all_rows, spec).first()
+        dropped = {"dropped_rows": float(report["incomplete_rows"]),
+                   "dropped_share": report["incomplete_share"]}
     levels = _levels_from(encoding.vocabulary(rows, spec.categorical))
     split = stratified_split(rows, spec.label, spec.key, TEST_FRACTION, SPLIT_SEED)
     data = assemble(split, spec, levels, [spec.key, spec.label, "split"]).persist()
@@ -264,7 +275,7 @@ def train_classifier(spark: SparkSession, rows: DataFrame, spec: ModelSpec, regi
     promoted = registry.should_promote(spec, auc)
     names = encoding.feature_layout(spec.numeric, spec.categorical, levels)
     values = {"accuracy": m["accuracy"], "precision": m["precision"], "recall": m["recall"],
-              "f1": m["f1"], "roc_auc": auc}
+              "f1": m["f1"], "roc_auc": auc, **dropped}
     registry.log_run(dict(
         model_name=spec.name, version=version, created_at=dt.datetime.now(),
         params={k: str(v) for k, v in params.items()}, metrics=values,
