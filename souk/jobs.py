@@ -402,13 +402,16 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from souk.operators import encoding
     from souk.plans import modeling, scoring
     checked = scoring.validate_requests(_requests(spark, data_dir)).where("valid")
-    vocab = one_hot_vocabulary(spark, data_dir)
+    # one row per kept level of each model: collected once, split per model here
+    kept = (one_hot_vocabulary(spark, data_dir).where(~F.col("dropped"))
+            .select("model_name", "column_name", "level", "position").collect())
     parts = []
     for name, spec in modeling.MODELS.items():
-        levels = encoding.vocabulary_levels(vocab.where(F.col("model_name") == name))
+        mine = sorted((r for r in kept if r.model_name == name),
+                      key=lambda r: (r.column_name, r.position))
+        levels = [(r.column_name, r.level) for r in mine]
         parts.append(scoring.aligned_features(checked, spec, levels))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
