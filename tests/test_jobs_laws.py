@@ -56,3 +56,27 @@ def test_readonly_runner_caps_rows_and_refuses_escapes(spark, tmp_path):
     assert status == {1: "ok", 2: "refused", 3: "error"}
     rows = spark.read.parquet(str(tmp_path / "out")).where("query_id = 1").count()
     assert rows == 200
+
+
+def test_numeric_drift_job_matches_numpy_on_real_rows(spark, sf001):
+    import numpy as np
+
+    from souk.plans.features import Features
+    from souk.plans.monitoring import periods
+    from souk.plans.warehouse import Warehouse
+
+    rows = Features(Warehouse.from_dir(spark, sf001)).delivery_with_times()
+    base, cur = periods(rows)
+    got = {r.column_name: r for r in jobs.numeric_drift(spark, sf001).collect()}
+    for name, r in got.items():
+        a = np.array([x[0] for x in base.select(F.col(name).cast("double")).collect()
+                      if x[0] is not None])
+        b = np.array([x[0] for x in cur.select(F.col(name).cast("double")).collect()
+                      if x[0] is not None])
+        xs = np.unique(np.concatenate([a, b]))
+        fa = np.searchsorted(np.sort(a), xs, side="right") / len(a)
+        fb = np.searchsorted(np.sort(b), xs, side="right") / len(b)
+        ks = np.abs(fa - fb).max()
+        w1 = (np.abs(fa - fb)[:-1] * np.diff(xs)).sum()
+        assert math.isclose(r.ks_statistic, ks, abs_tol=1e-12), name
+        assert math.isclose(r.wasserstein_norm, w1 / a.std(ddof=1), rel_tol=1e-9), name
