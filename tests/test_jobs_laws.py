@@ -80,3 +80,30 @@ def test_numeric_drift_job_matches_numpy_on_real_rows(spark, sf001):
         w1 = (np.abs(fa - fb)[:-1] * np.diff(xs)).sum()
         assert math.isclose(r.ks_statistic, ks, abs_tol=1e-12), name
         assert math.isclose(r.wasserstein_norm, w1 / a.std(ddof=1), rel_tol=1e-9), name
+
+
+def test_catalog_ranking_matches_brute_force(spark, sf001):
+    import re
+    from collections import Counter
+
+    def vec(text):
+        return Counter(t.lower() for t in re.findall(r"[^\W_]+", text))
+
+    def cos(a, b):
+        dot = sum(v * b.get(k, 0) for k, v in a.items())
+        na = math.sqrt(sum(v * v for v in a.values()))
+        nb = math.sqrt(sum(v * v for v in b.values()))
+        return dot / (na * nb) if na and nb else 0.0
+
+    chunks = {r.table_name: vec(r.text_chunk) for r in jobs.build_schema_catalog(spark, sf001).collect()}
+    questions = spark.read.parquet(f"{sf001}/sql_requests.parquet").where("question IS NOT NULL").collect()
+    got = {}
+    for r in jobs.catalog_top_k(spark, sf001).collect():
+        got.setdefault(r.query_id, {})[r.rank] = (r.table_name, r.distance)
+    assert set(got) == {q.query_id for q in questions}
+    for q in questions:
+        qv = vec(q.question)
+        want = sorted(((2 - 2 * cos(qv, c), t) for t, c in chunks.items()))
+        ranked = [got[q.query_id][i] for i in range(1, 7)]
+        assert [t for t, _ in ranked] == [t for _, t in want]
+        assert all(math.isclose(d, w, abs_tol=1e-9) for (_, d), (w, _) in zip(ranked, want))
