@@ -36,7 +36,12 @@ def unparseable_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_order_reviews(RawTables(spark, data_dir)["order_reviews"])
+    """One review per review id; the count of dropped repeated rows is written
+    to `reports/review_dedup` beside the other outputs."""
+    raw = RawTables(spark, data_dir)["order_reviews"]
+    cleaning.review_dedup_report(raw).write.mode("overwrite").parquet(
+        output_dir(spark, data_dir, "reports", "review_dedup"))
+    return cleaning.clean_order_reviews(raw)
 
 
 def repeated_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,14 @@ def clean_order_reviews(raw: DataFrame) -> DataFrame:
         parse_time("review_answer_timestamp").alias("review_answer_timestamp"))
 
 
+def review_dedup_report(raw: DataFrame) -> DataFrame:
+    """One row: raw review rows, rows kept (one per review id), rows dropped."""
+    read = raw.agg(F.count(F.lit(1))).scalar()
+    kept = raw.agg(F.count_distinct("review_id")).scalar()
+    return raw.sparkSession.range(1).select(
+        read.alias("rows_read"), kept.alias("rows_kept"), (read - kept).alias("rows_dropped"))
+
+
 def repeated_review_ids(raw: DataFrame) -> DataFrame:
     """Review ids found on several raw rows, and which row keep-last keeps."""
     kept = F.max_by(F.struct("source_line", "review_score"), F.col("source_line"))
