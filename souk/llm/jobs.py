@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import decontamination, language_model, languages, licenses, mixing, quality, secrets, simhash
+from souk.llm import decontamination, language_model, languages, licenses, mixing, quality, repeated_passages as passages, secrets, simhash
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -63,3 +63,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).withColumn("held_out", _held_out(10, 0))
     model = language_model.fit_model(docs.where(~F.col("held_out")))
     return language_model.score_texts(docs, model).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    return passages.remove_repeated_passages(_documents(spark, folder)).drop("kept")
