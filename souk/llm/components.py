@@ -2,7 +2,7 @@
 
 Alternates two steps that re-hang every node under the smallest neighbour it
 knows, until each component is a star around its smallest node. Each step is a
-grouped minimum and a join, and its result is checkpointed, so nothing of the
+grouped minimum and a join, and its result is written, so nothing of the
 graph reaches the driver and a lost executor costs one step.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.session import snapshot
+from souk.llm.stored import stored
 
 
 def _rehang(edges: DataFrame, larger: bool) -> DataFrame:
@@ -32,10 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops and repeated edges do no harm. No edges give no rows.
     """
-    edges = snapshot(edges.toDF("a", "b").where("a <> b"))
+    edges = stored(edges.toDF("a", "b").where("a <> b"))
     mark = None
     while True:
-        edges = snapshot(_rehang(_rehang(edges, larger=True), larger=False))
+        edges = stored(_rehang(_rehang(edges, larger=True), larger=False))
         seen = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == mark:
             break

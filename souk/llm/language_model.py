@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField
 
 from souk.llm.batches import LOWER, NOT_SPACE, add_columns, chunks, flat_utf8, hash_words, word_spans
 from souk.llm.mapped import MappedTable, write_mapped
-from souk.session import snapshot
+from souk.llm.stored import stored
 
 ORDER = 6
 START = 1  # byte that stands before a text
@@ -112,7 +112,7 @@ def _key(length: int, run: Column) -> Column:
 
 def fit_model(docs: DataFrame, *, order: int = ORDER, text_col: str = "text") -> TextModel:
     """Count all texts and write the model. An empty corpus gives a model in which all bytes are alike."""
-    runs = snapshot(_count(docs, text_col, lambda texts: byte_runs(texts, order)[0]))
+    runs = stored(_count(docs, text_col, lambda texts: byte_runs(texts, order)[0]))
     tables = {order: runs}
     for length in range(order - 1, 0, -1):  # shorter runs count the different bytes seen before them
         tables[length] = (tables[length + 1].groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("key"))
@@ -132,7 +132,7 @@ def fit_model(docs: DataFrame, *, order: int = ORDER, text_col: str = "text") ->
             suffix = F.col("key").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))
             own = own.join(shorter.toDF("suffix", "lower"), suffix == F.col("suffix"))
             lower = F.col("lower")
-        shorter = snapshot(own.select("key", ((F.col("n") - cut) / F.col("total") + F.col("backoff") * lower).alias("p")))
+        shorter = stored(own.select("key", ((F.col("n") - cut) / F.col("total") + F.col("backoff") * lower).alias("p")))
         every.append(shorter.select(_key(length, F.col("key")), "p"))
         backoffs.append(contexts.select(_key(length, F.col("context")), "backoff"))
 
@@ -142,7 +142,7 @@ def fit_model(docs: DataFrame, *, order: int = ORDER, text_col: str = "text") ->
             out = out.unionAll(part)
         return out
 
-    words = snapshot(_count(docs, text_col, lambda texts: word_keys(texts)[0]))
+    words = stored(_count(docs, text_col, lambda texts: word_keys(texts)[0]))
     texts = docs.count()
     ends = docs.sparkSession.createDataFrame([(END_WORD, texts)] if texts else [], "key long, n long")
     words = words.unionAll(ends)

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField
 
 from souk.llm.batches import add_columns
 from souk.llm.components import connected_components
-from souk.session import snapshot
+from souk.llm.stored import stored
 
 MAX_DISTANCE = 3
 GOLAY = 0b101011100011  # generator polynomial of the (23, 12) code
@@ -177,10 +177,10 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = MAX_DI
         values = [fingerprint(text.as_py(), shingle) for text in texts]
         return [pa.array(_signed(np.array(values, np.uint64)))]
 
-    prints = snapshot(add_columns(docs.select(id_col, text_col), [StructField("_print", LongType())], compute, text_col)
+    prints = stored(add_columns(docs.select(id_col, text_col), [StructField("_print", LongType())], compute, text_col)
                       .select(id_col, "_print"))
     first = prints.groupBy("_print").agg(F.min(id_col).alias("_first"))
-    roots = snapshot(connected_components(fingerprint_links(first.select("_print"))))
+    roots = stored(connected_components(fingerprint_links(first.select("_print"))))
     groups = first.join(roots, first._print == roots.node, "left").select("_print", "_first", F.coalesce("root", "_print").alias("_root"))
     smallest = groups.groupBy("_root").agg(F.min("_first").alias("component_id"))
     named = groups.join(smallest, "_root").select("_print", "component_id")
