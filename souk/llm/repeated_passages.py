@@ -13,6 +13,7 @@ has it.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,8 +108,14 @@ def earlier_spans(docs: DataFrame, length: int) -> DataFrame:
             for text, own in zip(texts, doc.tolist()):
                 if first.get(text, own) >= own:
                     first[text] = own
-            distinct = list(first)
-            found = dict(zip(distinct, RunIndex(distinct, np.array([first[t] for t in distinct]), length).stream(distinct)))
+            # where all pieces of a run are equal, their first owner has every string; the rest goes through the index
+            kinds: dict[int, set[bytes]] = defaultdict(set)
+            for run, text in zip(rows.column("run").to_pylist(), texts):
+                kinds[run].add(text)
+            found = {text: np.full(len(text) - length + 1, first[text]) for same in kinds.values() if len(same) == 1 for text in same}
+            mixed = sorted({text for same in kinds.values() if len(same) > 1 for text in same})
+            if mixed:
+                found.update(zip(mixed, RunIndex(mixed, np.array([first[t] for t in mixed]), length).stream(mixed)))
             out = []
             for text, own, its_key, at in zip(texts, doc.tolist(), key.tolist(), start.tolist()):
                 owners = found[text]
