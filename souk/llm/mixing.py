@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 1_000
 
 
 def word_count(text: Column) -> Column:
