@@ -9,6 +9,8 @@ one number per feature, for all texts of a batch at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -109,12 +111,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
         return [pa.array(ids, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
 
     labelled = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).dropDuplicates([id_col])
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [(key, ids.values.to_numpy(), shares.values.to_numpy(), int(label))
+                    for batch in batches for key, ids, shares, label in zip(
+                        batch.column("_key").to_pylist(), batch.column("_ids"), batch.column("_shares"), batch.column("_label").to_pylist())
+                    if len(ids.values)]
+        if examples:  # in an order that does not depend on how the rows arrive
+            model = train([example[1:] for example in sorted(examples, key=lambda e: e[0])])
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
+
+    # one task trains on the bounded sample, and the driver gets the finished weights only
     rows = add_columns(labelled, [StructField("_ids", ArrayType(IntegerType())), StructField("_shares", ArrayType(FloatType()))],
-                       compute, text_col).select(id_col, "_ids", "_shares", "_label").toArrow().sort_by(id_col)
-    columns = [rows.column(c).combine_chunks() for c in ("_ids", "_shares", "_label")]
-    examples = [(ids.values.to_numpy(), shares.values.to_numpy(), int(label.as_py()))
-                for ids, shares, label in zip(*columns) if len(ids.values)]
-    return train(examples) if examples else QualityModel(np.zeros(1 << BITS), 0.0)
+                       compute, text_col).select(F.col(id_col).cast("string").alias("_key"), "_ids", "_shares", "_label")
+    trained = rows.repartition(1).mapInArrow(learn, "weights binary, bias double").collect()
+    if not trained:
+        return QualityModel(np.zeros(1 << BITS), 0.0)
+    return QualityModel(np.frombuffer(trained[0]["weights"], np.float32), trained[0]["bias"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
