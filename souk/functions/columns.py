@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted time text: a date-time 'yyyy-MM-dd HH:mm:ss' or a bare date 'yyyy-MM-dd'.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -46,6 +46,17 @@ def round_half_up_decimal(c: Column | str, precision: int, scale: int) -> Column
     return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")
 
 
+def mean_half_up(total: Column, count: Column, digits: int) -> Column:
+    """total / count of whole numbers, rounded once, half up, and scaled by 10^-digits.
+
+    `total` counts units of that scale. Integer division keeps the result exact
+    where a decimal quotient would already have been rounded. NULL if count is 0.
+    """
+    total, count = total.cast("decimal(38,0)"), F.nullif(count.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
+    units = F.call_function("div", F.abs(total) * 2 + count, count * 2)
+    return (F.signum(total).cast("int") * units).cast("decimal(20,0)") * F.lit(1).cast("decimal(1,0)") / F.lit(10 ** digits)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """(end - start) in seconds / 86400, as double; exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(86_400_000_000.0)

@@ -302,8 +302,7 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _periods(spark: SparkSession, data_dir: str):
     from souk.plans import monitoring
-    from souk.session import snapshot
-    rows = snapshot(_ft(spark, data_dir).delivery_with_times())
+    rows = _ft(spark, data_dir).delivery_with_times()
     return monitoring, *monitoring.periods(rows)
 
 
@@ -517,10 +516,10 @@ def answer_sql_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, data_dir, "answers", uuid.uuid4().hex)
     status = adhoc_sql.run_readonly(spark, screened, out)
     if not status.where(F.col("status") == "ok").isEmpty():
-        answers = spark.read.parquet(out)
+        answers = spark.read.parquet(out).withColumnRenamed("query_id", "answer_id")
     else:
-        answers = spark.createDataFrame([], "row_number bigint, row_json string, query_id bigint")
-    return status.join(answers, "query_id", "left") \
+        answers = spark.createDataFrame([], "row_number bigint, row_json string, answer_id bigint")
+    return status.join(answers, "answer_id", "left") \
         .select("query_id", "status", "error", "row_number", "row_json")
 
 

@@ -9,14 +9,16 @@ marts under a row cap and a time limit.
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROW_LIMIT = 200
 TIME_LIMIT_SECONDS = 5.0
+WRITTEN_LIMIT = re.compile(r"\blimit\s+\d+\W*$", re.IGNORECASE)
 # Write and admin keywords, rejected as whole words in this order.
 FORBIDDEN_KEYWORDS = ["insert", "update", "delete", "drop", "alter", "truncate",
                       "grant", "revoke", "create", "exec", "copy", "call"]
@@ -79,22 +81,33 @@ def _run_one(spark: SparkSession, query_id: int, sql: str, out_path: str, row_li
     group = f"adhoc-{uuid.uuid4().hex}"
     # job groups are per thread, so concurrent statements cancel independently
     sc.setJobGroup(group, f"ad hoc query {query_id}", interruptOnCancel=True)
-    timer = threading.Timer(time_limit, sc.cancelJobGroup, [group])
-    timer.start()
+    done, late = threading.Event(), threading.Event()
+
+    def watch() -> None:  # a statement may start further jobs after its limit
+        if not done.wait(time_limit):
+            late.set()
+            while not done.wait(0.2):
+                sc.cancelJobGroup(group)
+
+    threading.Thread(target=watch, daemon=True).start()
     try:
-        result = spark.sql(sql).limit(row_limit)
+        result = spark.sql(sql)
+        if not WRITTEN_LIMIT.search(sql):
+            result = result.limit(row_limit)
+        names = [n if result.columns.count(n) == 1 else f"{n}_{i}" for i, n in enumerate(result.columns, 1)]
+        result = result.toDF(*names)
         rows = result.select(
-            F.monotonically_increasing_id().alias("row_number"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row_json"))
+            F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("row_number"),
+            F.to_json(F.struct(*[F.col(f"`{n.replace('`', '``')}`") for n in names]), {"ignoreNullFields": "false"}).alias("row_json"))
         rows.write.mode("overwrite").parquet(f"{out_path}/query_id={query_id}")
-        return (query_id, "ok", None)
+        return (query_id, "timeout" if late.is_set() else "ok", None)
     except Exception as exc:
-        if not timer.is_alive() and "cancel" in str(exc).lower():
+        if late.is_set():
             return (query_id, "timeout", None)
         lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
         return (query_id, "error", (lines[0] if lines else type(exc).__name__)[:300])
     finally:
-        timer.cancel()
+        done.set()
         sc.setLocalProperty("spark.jobGroup.id", None)
 
 
@@ -107,14 +120,20 @@ def run_readonly(spark: SparkSession, screened: DataFrame, out_path: str,
     (row_number, row_json); only the statement text and a status pass through
     the driver. Statements run `parallel` at a time as concurrent Spark jobs;
     one exceeding the time limit is cancelled. Returns the per-statement
-    status table (query_id, status, error).
+    status table (query_id, status, error, answer_id), where `answer_id` names
+    the folder that holds the rows. A limit written at the end of a statement is
+    kept; others get `row_limit`.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     accepted = screened.where("accepted").select("query_id", "safe_sql")
+    # equal statements run once, under the smallest of their ids
+    distinct = accepted.groupBy("safe_sql").agg(F.min("query_id").alias("answer_id"))
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(_run_one, spark, r.query_id, r.safe_sql, out_path, row_limit,
+        futures = [pool.submit(_run_one, spark, r.answer_id, r.safe_sql, out_path, row_limit,
                                time_limit)
-                   for r in accepted.toLocalIterator()]
+                   for r in distinct.toLocalIterator()]
         statuses = [f.result() for f in futures]
-    return spark.createDataFrame(statuses, "query_id bigint, status string, error string")
+    ran = spark.createDataFrame(statuses, "answer_id bigint, status string, error string")
+    return (accepted.join(distinct, "safe_sql").join(ran, "answer_id")
+            .select("query_id", "status", "error", "answer_id"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.functions.columns import mean_half_up
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -62,8 +64,7 @@ def _avg_days(start: str, end: str):
     """Mean of (end - start) in days from an exact integer sum of seconds,
     rounded half up to one decimal."""
     secs = F.timestamp_diff("SECOND", F.col(start), F.col(end)).cast("decimal(38,0)")
-    mean_days = F.sum(secs) / (F.count(F.lit(1)).cast("decimal(38,0)") * SECONDS_PER_DAY)
-    return F.round(mean_days, 1).cast("decimal(10,1)")
+    return mean_half_up(F.sum(secs) * 10, F.count(secs) * SECONDS_PER_DAY, 1).cast("decimal(10,1)")
 
 
 def delivery_days_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def order_value_by_payment_methods(fact: DataFrame) -> DataFrame:
         F.max("payment_methods_count").alias("payment_methods_count"),
         F.max("order_total_payment_value").alias("order_total_payment_value"))
     return (per_order.groupBy("payment_methods_count")
-            .agg(F.round(F.avg("order_total_payment_value"), 2).cast("decimal(20,2)")
+            .agg(mean_half_up(F.sum("order_total_payment_value") * 100, F.count("order_total_payment_value"), 2)
+                 .cast("decimal(20,2)")
                  .alias("avg_order_value"),
                  F.count(F.lit(1)).alias("orders"))
             .orderBy(F.asc_nulls_last("payment_methods_count")))

@@ -16,11 +16,11 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One export as a DataFrame with the declared raw schema of `name`.
 
     Review comments may span lines and contain doubled quotes, so reviews are
-    parsed in multi-line mode; the other exports split freely across tasks.
+    parsed in multi-line mode, one file per task; the other exports split freely across tasks.
     """
     reader = (spark.read.schema(RAW_SCHEMAS[name])
               .option("header", True).option("quote", '"').option("escape", '"')
-              .option("mode", "FAILFAST"))
+              .option("mode", "FAILFAST").option("enforceSchema", False))
     if name == "order_reviews":
         reader = reader.option("multiLine", True)
     return reader.csv(path)

@@ -71,7 +71,7 @@ def dataset_tag(data_dir: str) -> str:
     inputs never mix."""
     import os
     import re
-    return re.sub(r"[^A-Za-z0-9.]+", "_", os.path.abspath(data_dir)).strip("_")
+    return re.sub(r"[^A-Za-z0-9.]+", "_", data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)).strip("_")
 
 
 def table_path(data_dir: str, name: str) -> str:

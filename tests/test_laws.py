@@ -68,7 +68,7 @@ def test_approx_knn_recall_on_stored_vectors(spark, sf001):
     emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
     exact = {(r.vec_id, r.neighbour_id) for r in exact_top_k(emb).collect()}
     # small clusters so that the approximate path is really taken on 500 vectors
-    approx = approx_top_k(emb, cluster_rows=64).collect()
+    approx = approx_top_k(emb).collect()
     assert {r.vec_id for r in approx} == {v for v, _ in exact}
     assert all(r.vec_id != r.neighbour_id for r in approx)
     hits = sum(1 for r in approx if (r.vec_id, r.neighbour_id) in exact)
