@@ -13,7 +13,6 @@ has it.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,30 +101,36 @@ def earlier_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(rows: pa.Table) -> pa.RecordBatch:
-            doc, key, start = (rows.column(c).to_numpy() for c in ("doc", "text_key", "start"))
-            texts = rows.column("piece").to_pylist()
-            first: dict[bytes, int] = {}
-            for text, own in zip(texts, doc.tolist()):
-                if first.get(text, own) >= own:
-                    first[text] = own
+            run, doc, key, start = (rows.column(c).to_numpy() for c in ("run", "doc", "text_key", "start"))
+            coded = rows.column("piece").combine_chunks().dictionary_encode()
+            texts, text = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            first = np.full(len(texts), np.iinfo(np.int64).max)
+            np.minimum.at(first, text, doc)
+            run_of = np.empty(len(texts), np.int64)
+            run_of[text] = run
             # where all pieces of a run are equal, their first owner has every string; the rest goes through the index
-            kinds: dict[int, set[bytes]] = defaultdict(set)
-            for run, text in zip(rows.column("run").to_pylist(), texts):
-                kinds[run].add(text)
-            found = {text: np.full(len(text) - length + 1, first[text]) for same in kinds.values() if len(same) == 1 for text in same}
-            mixed = sorted({text for same in kinds.values() if len(same) > 1 for text in same})
-            if mixed:
-                found.update(zip(mixed, RunIndex(mixed, np.array([first[t] for t in mixed]), length).stream(mixed)))
-            out = []
-            for text, own, its_key, at in zip(texts, doc.tolist(), key.tolist(), start.tolist()):
-                owners = found[text]
-                gone = np.flatnonzero((owners >= 0) & (owners < own))
-                if len(gone):
-                    breaks = np.flatnonzero(np.diff(gone) > 1)
-                    out += [(own, its_key, at + int(a), at + int(b) + length)
-                            for a, b in zip(gone[np.append(0, breaks + 1)], gone[np.append(breaks, len(gone) - 1)])]
-            columns = list(zip(*out)) or [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(np.array(c, np.int64)) for c in columns], names=names)
+            _, group, kinds = np.unique(run_of, return_inverse=True, return_counts=True)
+            mixed = np.flatnonzero(kinds[group] > 1)
+            strings = np.array([len(t) for t in texts], np.int64) - length + 1
+            offsets = np.cumsum(strings) - strings
+            owners = np.repeat(first, strings)
+            if len(mixed):
+                patterns = [texts[i].replace(b"\0", b"\xff") for i in mixed]  # UTF-8 has no such byte
+                found = RunIndex(patterns, first[mixed], length).stream(patterns)
+                for i, its_owners in zip(mixed.tolist(), found):
+                    owners[offsets[i]:offsets[i] + strings[i]] = its_owners[:strings[i]]
+            # every string of every row, and the stretches of those that an earlier document has
+            sizes = strings[text]
+            begins = np.cumsum(sizes) - sizes
+            row = np.repeat(np.arange(len(text)), sizes)
+            at = np.arange(len(row)) - begins[row]
+            owner = owners[offsets[text][row] + at]
+            gone = (owner >= 0) & (owner < doc[row])
+            opens = np.flatnonzero(gone & ((at == 0) | ~np.append(False, gone[:-1])))
+            closes = np.flatnonzero(gone & ((at == sizes[row] - 1) | ~np.append(gone[1:], False)))
+            its = row[opens]
+            columns = (doc[its], key[its], start[its] + at[opens], start[its] + at[closes] + length)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
         names = ["doc", "text_key", "start", "stop"]
         held: list[pa.Table] = []

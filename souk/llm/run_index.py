@@ -18,31 +18,47 @@ def _shifted(values: np.ndarray, by: int) -> np.ndarray:
     return np.append(values[by:], np.zeros(min(by, len(values)), values.dtype))
 
 
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The order of `keys`, the rank of each among the distinct ones, and whether all are distinct."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    steps = np.append(True, ordered[1:] != ordered[:-1])
+    rank = np.empty(len(keys), np.uint64)
+    rank[order] = np.cumsum(steps).astype(np.uint64)
+    return order, rank, bool(steps.all())
+
+
 def sort_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes in order, and whether each differs from the one before it in its first `length` bytes.
 
-    Suffixes are sorted by their first 8 bytes, then by 16, 32 and so on until no two are alike.
+    `text` is a row of texts, each closed by a zero byte. A suffix ends with its own text, and equal
+    ones stand in the order of their texts. They are sorted by their first 8 bytes, then by 16, 32 and
+    so on until no two are alike.
     """
     packed = text.astype(np.uint64)
     for width in (1, 2, 4):
         packed = packed << np.uint64(8 * width) | _shifted(packed, width)
-    size, beginning = 8, packed >> np.uint64(8 * max(0, 8 - length))
-    rank, differs = packed, None
+    ends = np.flatnonzero(text == 0)
+    number = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
+    left = ends[number] - np.arange(len(text))
+    short = np.flatnonzero(left < 8)  # drop what belongs to the next text
+    unused = np.uint64(8) * (np.uint64(8) - left[short].astype(np.uint64))
+    packed[short] = np.where(left[short] > 0, packed[short] >> np.minimum(unused, np.uint64(56)) << np.minimum(unused, np.uint64(56)), 0)
+    _, rank, _ = _ranks(packed)
+    rank = rank << np.uint64(32)
+    rank[short] |= number[short].astype(np.uint64)
+    size, beginning, rest = 8, packed >> np.uint64(8 * max(0, 8 - length)), None
     while True:
-        order = np.argsort(rank, kind="stable")
-        steps = np.append(True, rank[order][1:] != rank[order][:-1])
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(steps).astype(np.uint64)
+        order, rank, distinct = _ranks(rank)
         if 8 <= size <= length:  # two overlapping pieces cover the first `length` bytes
             beginning, rest = rank, _shifted(rank, length - size)
-            differs = rest
-        if steps.all():
+        if distinct:
             break
         rank = rank << np.uint64(32) | _shifted(rank, size)
         size *= 2
     fresh = np.append(True, beginning[order][1:] != beginning[order][:-1])
-    if differs is not None:
-        fresh[1:] |= differs[order][1:] != differs[order][:-1]
+    if rest is not None:
+        fresh[1:] |= rest[order][1:] != rest[order][:-1]
     return order, fresh
 
 
@@ -53,6 +69,7 @@ class RunIndex:
         self.length = length
         self.text = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
         suffixes, fresh = sort_suffixes(self.text, length)
+        self.top = suffixes[0]  # where a match of no bytes stands
         before = self.text[suffixes - 1]
         self.heads = np.flatnonzero(np.append(True, before[1:] != before[:-1]))  # first row of each run
         self.symbols = before[self.heads]
@@ -95,7 +112,7 @@ class RunIndex:
         lanes = np.argsort(-sizes, kind="stable")
         row = np.zeros(len(patterns), np.int64)
         matched = np.zeros(len(patterns), np.int64)
-        place = np.full(len(patterns), len(self.text) - 1)  # where in the text the match starts
+        place = np.full(len(patterns), self.top)  # where in the text the match starts
         for step in range(1, int(sizes.max(initial=0)) + 1):
             lanes = lanes[:np.searchsorted(-sizes[lanes], -step, side="right")]
             symbol = data[ends[lanes] - step]
@@ -109,7 +126,7 @@ class RunIndex:
             known = self.symbols[run] == symbol
             row[lanes] = np.where(known, self.smaller[symbol] + self.seen[run] + at - self.heads[run], 0)
             matched[lanes] = np.where(known, matched[lanes] + 1, 0)
-            place[lanes] = np.where(known, place[lanes] - 1, len(self.text) - 1)
+            place[lanes] = np.where(known, place[lanes] - 1, self.top)
             full = lanes[matched[lanes] >= self.length]
             group = np.searchsorted(self.groups, row[full], side="right") - 1
             out[ends[full] - step] = self.group_owner[group]
