@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from souk.llm.batches import chunks, flat_utf8, mix
 from souk.llm.mapped import write_mapped
 from souk.llm.run_index import RunIndex
+from souk.llm.stored import stored
 
 RUN = 16
 INDEX_BYTES = 8 << 20
+PIECES = 1 << 16  # put together at a time
 PIECE = "run long, doc long, text_key long, start long, stop long, piece binary"
 
 
@@ -76,7 +78,7 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
 
 def earlier_spans(docs: DataFrame, length: int) -> DataFrame:
     """(doc, text_key, start, stop): bytes of (doc, text_key, text) that a document with a smaller id has too."""
-    shared = write_mapped(shared_runs(docs, length))
+    shared = write_mapped(stored(shared_runs(docs, length)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,19 +87,19 @@ def earlier_spans(docs: DataFrame, length: int) -> DataFrame:
                 run, owner, starts, ends = pieces(data, offsets, length)
                 kept = np.flatnonzero(shared.get(run, 0.0) > 0)
                 doc, key = _numbers(part, "doc"), _numbers(part, "text_key")
-                kept = kept[np.argsort(doc[owner[kept]], kind="stable")]
-                raw, first, rows = data.tobytes(), {}, []
-                for i in kept:
-                    piece, own, at = raw[starts[i]:ends[i]], owner[i], offsets[owner[i]]
-                    place = (doc[own], key[own], starts[i] - at, ends[i] - at)
+                for i in np.split(kept, range(PIECES, len(kept), PIECES)):
+                    own, lengths = owner[i], ends[i] - starts[i]
+                    edges = np.append(0, np.cumsum(lengths))
+                    letters = data[np.arange(edges[-1]) + np.repeat(starts[i] - edges[:-1], lengths)]
+                    piece = pa.Array.from_buffers(pa.binary(), len(i), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(letters)])
                     # a piece that an earlier document of this batch has needs no further search
-                    if first.setdefault(piece, doc[own]) < doc[own]:
-                        rows.append((int(key[own] ^ starts[i]), *place, None))
-                    else:
-                        rows.append((run[i], *place, piece))
-                columns = list(zip(*rows)) or [[]] * 6
-                yield pa.RecordBatch.from_arrays([*[pa.array(np.array(c, np.int64)) for c in columns[:5]],
-                                                  pa.array(columns[5], pa.binary())], names=["run", "doc", "text_key", "start", "stop", "piece"])
+                    same = piece.dictionary_encode().indices.to_numpy()
+                    first = np.full(len(i), np.iinfo(np.int64).max)
+                    np.minimum.at(first, same, doc[own])
+                    known, at = first[same] < doc[own], offsets[own]
+                    columns = (np.where(known, key[own] ^ starts[i], run[i]), doc[own], key[own], starts[i] - at, ends[i] - at)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pc.if_else(pa.array(known), pa.scalar(None, pa.binary()), piece)],
+                                                     names=["run", "doc", "text_key", "start", "stop", "piece"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(rows: pa.Table) -> pa.RecordBatch:
