@@ -27,7 +27,7 @@ from souk.llm.run_index import RunIndex
 from souk.llm.stored import stored
 
 RUN = 16
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 2 << 20
 PIECES = 1 << 16  # put together at a time
 PIECE = "run long, doc long, text_key long, start long, stop long, piece binary"
 

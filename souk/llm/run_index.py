@@ -82,6 +82,7 @@ class RunIndex:
         running = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
         self.seen[by_symbol] = running - self.smaller[self.symbols[by_symbol]]
         self.runs_of = by_symbol
+        self.run_keys = self.symbols[by_symbol].astype(np.int64) * (len(self.heads) + 1) + by_symbol
         self.first_run = np.searchsorted(self.symbols[by_symbol], np.arange(257))
         self.sample_head, self.sample_tail = suffixes[self.heads], suffixes[self.heads + sizes - 1]
         self.tails = self.heads + sizes - 1
@@ -150,5 +151,4 @@ class RunIndex:
 
     def _next_run(self, symbol: np.ndarray, run: np.ndarray) -> np.ndarray:
         """Index in `runs_of` of the first run of `symbol` after `run`."""
-        key = self.symbols[self.runs_of].astype(np.int64) * (len(self.heads) + 1) + self.runs_of
-        return np.searchsorted(key, symbol.astype(np.int64) * (len(self.heads) + 1) + run)
+        return np.searchsorted(self.run_keys, symbol.astype(np.int64) * (len(self.heads) + 1) + run)
