@@ -28,7 +28,12 @@ def _ft(spark: SparkSession, data_dir: str) -> Features:
 # --- cleaning --------------------------------------------------------------
 
 def parsed_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.typed_orders(RawTables(spark, data_dir)["market_orders"])
+    """Orders with parsed times; time text that does not parse is written to
+    `reports/unparseable_order_times` with its counts."""
+    raw = RawTables(spark, data_dir)
+    (cleaning.unparseable_time_values(raw).where(F.col("source_table") == "market_orders")
+     .write.mode("overwrite").parquet(output_dir(spark, data_dir, "reports", "unparseable_order_times")))
+    return cleaning.typed_orders(raw["market_orders"])
 
 
 def unparseable_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +169,13 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
                                       ft.ml_delivery_delay_features, ft.ml_review_features)
 
 
+def executive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly, regional and category key figures with all subtotals."""
+    ft = _ft(spark, data_dir)
+    return analytics.executive_metrics(ft.wh.fact_orders, ft.wh.dim_customer,
+                                       ft.ml_delivery_delay_features, ft.ml_review_features)
+
+
 def late_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_rate_by_route(_ft(spark, data_dir).ml_delivery_delay_features)
 

@@ -227,3 +227,42 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     return per_type.select("payment_type", "orders", "payments", "value",
                            (F.col("value").cast("double") / total.cast("double"))
                            .alias("value_share"))
+
+
+def executive_metrics(fact: DataFrame, customers: DataFrame, delivery: DataFrame,
+                      reviews: DataFrame) -> DataFrame:
+    """Key figures by month, customer state and category, with every subtotal.
+
+    `grouped_by` names the dimensions a row is grouped by ('' for the grand
+    total), which tells a missing category from a subtotal. Items are first
+    summed up per order and category, then per order: in both, an order counts
+    once per group, so only customers need a distinct count.
+    """
+    dims = ["month", "customer_state", "product_category_name_en"]
+    order = ["order_id", "customer_id", "month"]
+    sums = [F.sum("items").alias("items"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")]
+    per_category = (fact.withColumn("month", F.trunc("order_date", "month"))
+                    .groupBy(*order, "product_category_name_en")
+                    .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue")))
+    per_order = per_category.groupBy(*order).agg(*sums)
+
+    def described(df: DataFrame) -> DataFrame:
+        return (df.join(customers.select("customer_id", "customer_unique_id",
+                                         F.col("state").alias("customer_state")), "customer_id", "left")
+                .join(delivery.select("order_id", "is_late"), "order_id", "left")
+                .join(reviews.select("order_id", "review_score"), "order_id", "left"))
+
+    def figures(grouped, by: list[str]) -> DataFrame:
+        names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+        return grouped.agg(
+            names.alias("grouped_by"), F.count(F.lit(1)).alias("orders"),
+            F.count_distinct("customer_unique_id").alias("customers"), *sums,
+            F.avg("is_late").alias("late_share"), F.avg("review_score").alias("avg_review_score"))
+
+    month, state, category = dims
+    with_category = [[month, state, category], [month, category], [state, category], [category]]
+    return (figures(described(per_category).groupingSets(with_category, *dims), dims)
+            .unionByName(figures(described(per_order).cube(month, state), dims[:2]),
+                         allowMissingColumns=True)
+            .select("grouped_by", *dims, "orders", "customers", "items", "revenue", "late_share",
+                    "avg_review_score"))
