@@ -203,15 +203,40 @@ def registry_for(spark: SparkSession, data_dir: str):
 
 # --- loads -------------------------------------------------------------------------
 
+def _joined(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse over the shop's exports together with the partner shop's."""
+    return Warehouse.over(cleaning.JoinedTables(spark, data_dir),
+                          shared_path(spark, "store", f"{dataset_tag(data_dir)}-joined"))
+
+
 def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import loading
-    return loading.load_raw_sources(spark, data_dir, output_dir(spark, data_dir, "load"))
+    return loading.load_raw_sources(RawTables(spark, data_dir), shared_path(spark, "store", dataset_tag(data_dir)))
+
+
+def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the nine exports from `<name>.csv` files; also reports what the written tables hold."""
+    from souk.plans import loading
+    from souk.sources.csv import CsvTables
+    return loading.load_raw_sources(CsvTables(spark, data_dir), shared_path(spark, "store", dataset_tag(data_dir)),
+                                    contents=True)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the load of both shops sets aside, with the rules it breaks and the offending text."""
+    return cleaning.quarantine_report(_joined(spark, data_dir).sources)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import loading
-    return loading.build_warehouse(spark, _wh(spark, data_dir),
-                                   output_dir(spark, data_dir, "marts"))
+    return loading.build_warehouse(_wh(spark, data_dir), output_dir(spark, data_dir, "marts"))
+
+
+def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse of both shops and return the rows that fail its data tests."""
+    from souk.plans import loading
+    return loading.failing_rows(loading.write_marts(_joined(spark, data_dir),
+                                                    output_dir(spark, data_dir, "joined_marts")))
 
 
 # --- model preparation ---------------------------------------------------------------
@@ -378,12 +403,12 @@ _TRAINERS = {
 }
 
 
-def ensure_champions(spark: SparkSession, data_dir: str):
-    """The registry of this input folder, training any model that has no champion."""
+def ensure_champions(spark: SparkSession, data_dir: str, *names: str):
+    """The registry of this input folder, training any of the named models (default: all) that has no champion."""
     reg = registry_for(spark, data_dir)
-    for name, train in _TRAINERS.items():
+    for name in names or _TRAINERS:
         if reg.champion(name) is None:
-            train(spark, data_dir).collect()
+            _TRAINERS[name](spark, data_dir).collect()
     return reg
 
 
@@ -404,6 +429,31 @@ def top_category_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.top_category_backtest(lagged, reg)
 
 
+def forecast_coming_weeks(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
+    """Items each category is expected to sell in the weeks after the data ends."""
+    from souk.plans import outlook
+    demand, weekly = _demand(spark, data_dir)
+    dense = demand.dense_weekly_demand(weekly)
+    if dense.isEmpty():  # no category sells enough for a forecast
+        return spark.createDataFrame([], "week_start date, product_category_name_en string, model_version int, "
+                                         "predicted_items_sold double")
+    return outlook.forecast_weeks(dense, ensure_champions(spark, data_dir, "weekly_demand_forecaster"), weeks)
+
+
+def score_order_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders likely to arrive late, and unreviewed deliveries likely to earn a bad review."""
+    from souk.plans import outlook
+    reg = ensure_champions(spark, data_dir, "delivery_delay_classifier", "review_negative_classifier")
+    return outlook.order_risks(_ft(spark, data_dir), reg)
+
+
+def monitor_live_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how far scoring requests are from the rows their model was trained on."""
+    from souk.plans import live_drift, modeling, scoring
+    valid = scoring.validate_requests(_requests(spark, data_dir)).where("valid")
+    return live_drift.live_request_drift(valid, modeling.training_frames(_ft(spark, data_dir)))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests")
 

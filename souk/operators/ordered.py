@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 def prefix_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                   sum_cols: Sequence[str], tie_cols: Sequence[str] = (),
-                  buckets: int = 64, next_value: bool = False) -> DataFrame:
+                  buckets: int | None = None, next_value: bool = False) -> DataFrame:
     """Add `<c>_before` for each sum column: the total over rows of the same
     group that come strictly earlier in (order_col, *tie_cols) order.
 
     `order_col` must be numeric. With `next_value`, also add `next_<order_col>`:
     the smallest larger order value in the group (NULL for the last row).
     Rows with equal order values and no tie columns should be pre-aggregated
-    by the caller, since their relative order is otherwise arbitrary.
+    by the caller, since their relative order is otherwise arbitrary. Each group
+    is cut into `buckets` parts, by default as many as the session shuffles into;
+    the result is the same for any number.
     """
     group_cols = list(group_cols)
+    buckets = max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     fractions = [i / buckets for i in range(1, buckets)]
-    cut_points = F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
+    cut_points = F.percentile_approx(F.col(order_col).cast("double"), fractions, max(10_000, 20 * buckets))
     if group_cols:
         cuts = df.groupBy(*group_cols).agg(cut_points.alias("_cuts"))
         # one row of cut points per group: small whenever the groups are few
@@ -38,10 +41,11 @@ def prefix_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     else:
         # a single set of cut points travels as a scalar subquery value
         keyed = df.withColumn("_cuts", df.agg(cut_points).scalar())
-    keyed = keyed.withColumn(
-        "_bucket",
-        F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= F.col(order_col).cast("double"))),
-    ).drop("_cuts")
+    # the number of cut points up to the value, found by halving
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(buckets.bit_length()))])
+    value = F.col(order_col).cast("double")
+    keyed = keyed.withColumn("_bucket", F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (n + step <= F.size("_cuts")) & (F.get("_cuts", n + step - 1) <= value), n + step).otherwise(n))).drop("_cuts")
     totals = keyed.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sum_cols],
         F.min(order_col).alias("_bucket_min"))

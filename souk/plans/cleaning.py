@@ -12,15 +12,16 @@ Everything here is lazy; `souk.plans.loading` writes the results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions import is_unparseable_time, parse_time, to_decimal
 from souk.operators.quality import all_not_null
 from souk.operators.rows import keep_last, with_dense_id
-from souk.sources.raw import SHOP_TABLES, RawTables
+from souk.sources.raw import PARTNER_TABLES, SHOP_TABLES, RawTables, read_table, table_path
 
 # Raw products headers carry the typo 'lenght'; the source table spells it right.
 HEADER_FIXES = {
@@ -109,20 +110,59 @@ SOURCE_RULES: dict[str, TableRules] = {
 }
 
 
+class JoinedTables(RawTables):
+    """The shop's exports, each followed by the partner shop's rows for the same table.
+
+    Partner rows that lack a part of their primary key are left out.
+    """
+
+    @property
+    def inputs(self) -> list[str]:
+        return [*super().inputs, table_path(self.data_dir, "partner_exports")]
+
+    def _read(self, name: str) -> DataFrame:
+        own = super()._read(name)
+        if name not in PARTNER_TABLES:
+            return own
+        partner = read_table(self.spark, self.data_dir, "partner_exports")
+        rows = partner.where((F.col("source_table") == name) & all_not_null(SOURCE_RULES[name].key))
+        return own.unionByName(rows.select(*own.columns))
+
+
 # ---------------------------------------------------------------------------
 # Typing steps, one per export
 
 
+def typed_columns(name: str) -> dict[str, Column]:
+    """Typed form of each column that the export `name` holds as text or as a wider number."""
+    numbers = {
+        "geolocation": {c: to_decimal(c, 10, 7) for c in ("geolocation_lat", "geolocation_lng")},
+        "order_items": {"order_item_id": F.col("order_item_id").try_cast("smallint"),
+                        "price": to_decimal("price", 10, 2),
+                        "freight_value": to_decimal("freight_value", 10, 2)},
+        "order_payments": {"payment_sequential": F.col("payment_sequential").try_cast("smallint"),
+                           "payment_installments": F.col("payment_installments").try_cast("smallint"),
+                           "payment_value": to_decimal("payment_value", 10, 2)},
+        "order_reviews": {"review_score": F.col("review_score").try_cast("smallint")},
+    }
+    return {**{c: parse_time(c) for c in TIME_COLUMNS.get(name, ())}, **numbers.get(name, {})}
+
+
+def keep_lost_text(raw: DataFrame, name: str) -> DataFrame:
+    """Append `_lost`: by column, the text of mandatory values that have no typed form."""
+    typed = typed_columns(name)
+    lost = [F.when(F.col(c).isNotNull() & typed[c].isNull(),
+                   F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("text")))
+            for c in SOURCE_RULES[name].not_null if c in typed]
+    return raw.withColumn("_lost", F.map_from_entries(F.array_compact(F.array(*lost)))) if lost else raw
+
+
 def rename_columns(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     """Rename the columns present in `renames`; others pass through."""
     present = {k: v for k, v in renames.items() if k in df.columns}
     return df.withColumnsRenamed(present) if present else df
 
 
-def parse_time_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: parse_time(c) for c in cols})
-
-
 def typed_products(raw: DataFrame) -> DataFrame:
     df = rename_columns(raw, HEADER_FIXES)
     return df.select(
@@ -136,42 +176,25 @@ def typed_products(raw: DataFrame) -> DataFrame:
 
 def typed_geolocation(raw: DataFrame) -> DataFrame:
     """Coordinates to decimal(10,7) and a dense `geolocation_id` from 1."""
-    typed = raw.select(
-        "geolocation_zip_code_prefix",
-        to_decimal("geolocation_lat", 10, 7).alias("geolocation_lat"),
-        to_decimal("geolocation_lng", 10, 7).alias("geolocation_lng"),
-        "geolocation_city", "geolocation_state")
-    return with_dense_id(typed, "geolocation_id", start=1)
+    return with_dense_id(raw.withColumns(typed_columns("geolocation")), "geolocation_id", start=1)
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
-    return parse_time_columns(raw, TIME_COLUMNS["market_orders"])
+    return raw.withColumns(typed_columns("market_orders"))
 
 
 def typed_items(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "order_id", F.col("order_item_id").try_cast("smallint").alias("order_item_id"),
-        "product_id", "seller_id", parse_time("shipping_limit_date").alias("shipping_limit_date"),
-        to_decimal("price", 10, 2).alias("price"),
-        to_decimal("freight_value", 10, 2).alias("freight_value"))
+    return raw.withColumns(typed_columns("order_items"))
 
 
 def typed_payments(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "order_id", F.col("payment_sequential").try_cast("smallint").alias("payment_sequential"),
-        "payment_type",
-        F.col("payment_installments").try_cast("smallint").alias("payment_installments"),
-        to_decimal("payment_value", 10, 2).alias("payment_value"))
+    return raw.withColumns(typed_columns("order_payments"))
 
 
 def clean_order_reviews(raw: DataFrame) -> DataFrame:
     """One row per review_id: the last in file order (largest source_line), typed."""
-    last = keep_last(raw, ["review_id"], "source_line")
-    return last.select(
-        "review_id", "order_id", F.col("review_score").try_cast("smallint").alias("review_score"),
-        "review_comment_title", "review_comment_message",
-        parse_time("review_creation_date").alias("review_creation_date"),
-        parse_time("review_answer_timestamp").alias("review_answer_timestamp"))
+    last = keep_last(raw, ["review_id"], "source_line").drop("source_line")
+    return last.withColumns(typed_columns("order_reviews"))
 
 
 def review_dedup_report(raw: DataFrame) -> DataFrame:
@@ -244,23 +267,32 @@ def prepare_sources(raw: RawTables) -> dict[str, DataFrame]:
         "products": products,
         "sellers": raw["sellers"],
         "customers": raw["customers"],
-        "geolocation": typed_geolocation(raw["geolocation"]),
-        "market_orders": typed_orders(raw["market_orders"]),
-        "order_items": typed_items(raw["order_items"]),
-        "order_payments": typed_payments(raw["order_payments"]),
-        "order_reviews": clean_order_reviews(raw["order_reviews"]),
+        **{name: typed(keep_lost_text(raw[name], name)) for name, typed in (
+            ("geolocation", typed_geolocation), ("market_orders", typed_orders), ("order_items", typed_items),
+            ("order_payments", typed_payments), ("order_reviews", clean_order_reviews))},
     }
 
 
-def flag_rules(name: str, df: DataFrame, parents: dict[str, DataFrame],
+def row_key(name: str) -> Column:
+    """The primary key as text, two-part keys joined by '/'; for geolocation, which has none, the zip prefix."""
+    keys = SOURCE_RULES[name].key or ("geolocation_zip_code_prefix",)
+    return F.concat_ws("/", *[F.col(c).cast("string") for c in keys])
+
+
+def flag_rules(name: str, df: DataFrame, parents: CleanSources | dict[str, DataFrame],
                distinct_parents: bool) -> DataFrame:
-    """Add `broken_rules`: the sorted names of the constraints each row breaks."""
+    """Add `broken_rules`, the sorted names of the constraints each row breaks,
+    and `broken_values`, the offending text of each, as it was read."""
     rules = SOURCE_RULES[name]
-    flags = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in rules.not_null]
-    flags += [F.when(F.length(c) > n, F.lit(f"max_length:{c}"))
-              for c, n in rules.max_length.items()]
+
+    def flag(broken: Column, rule: str, value: Column) -> Column:
+        return F.when(broken, F.struct(F.lit(rule).alias("rule"), value.cast("string").alias("value")))
+
+    lost = F.col("_lost") if "_lost" in df.columns else F.lit(None).cast("map<string,string>")
+    flags = [flag(F.col(c).isNull(), f"not_null:{c}", lost[c]) for c in rules.not_null]
+    flags += [flag(F.length(c) > n, f"max_length:{c}", F.col(c)) for c, n in rules.max_length.items()]
     if rules.score_range:
-        flags.append(F.when(~F.col("review_score").between(1, 5), F.lit("score_range")))
+        flags.append(flag(~F.col("review_score").between(1, 5), "score_range", F.col("review_score")))
     flagged = df
     if rules.key:
         keys = list(rules.key)
@@ -268,7 +300,7 @@ def flag_rules(name: str, df: DataFrame, parents: dict[str, DataFrame],
                     .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                     .select(*keys, F.lit(True).alias("_dup")))
         flagged = flagged.join(repeated, keys, "left")
-        flags.append(F.when(F.col("_dup"), F.lit("duplicate_key")))
+        flags.append(flag(F.col("_dup"), "duplicate_key", row_key(name)))
     for col, (parent, pfield) in rules.parents.items():
         pk = f"_pk_{col}"
         keys = parents[parent].select(F.col(pfield).alias(pk))
@@ -276,47 +308,63 @@ def flag_rules(name: str, df: DataFrame, parents: dict[str, DataFrame],
             keys = keys.distinct()
         keys = keys.withColumn(f"_has_{col}", F.lit(True))
         flagged = flagged.join(keys, flagged[col] == keys[pk], "left").drop(pk)
-        flags.append(F.when(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(),
-                            F.lit(f"missing_parent:{col}")))
+        flags.append(flag(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(),
+                          f"missing_parent:{col}", F.col(col)))
     helper = [c for c in flagged.columns if c.startswith("_")]
-    return (flagged.withColumn("broken_rules", F.array_sort(F.array_compact(F.array(*flags))))
-            .drop(*helper))
+    return (flagged.withColumn("_broken", F.array_compact(F.array(*flags)))
+            .withColumn("broken_rules", F.array_sort(F.transform("_broken", lambda b: b["rule"])))
+            .withColumn("broken_values", F.map_from_entries("_broken"))
+            .drop("_broken", *helper))
 
 
-@dataclass
 class CleanSources:
-    """Prepared, valid and quarantined frames of the nine source tables."""
+    """The nine checked tables: each is the rows that break no rule, beside a quarantine of the others."""
+
+    def __init__(self) -> None:
+        self.tables: dict[str, DataFrame] = {}
 
-    prepared: dict[str, DataFrame]
-    valid: dict[str, DataFrame]
-    quarantine: dict[str, DataFrame]
-    raw: RawTables
+    def checked(self, name: str) -> DataFrame:
+        """All rows of a table with the rules they break."""
+        return self.tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.valid[name]
+        return self.checked(name).where(F.size("broken_rules") == 0).drop("broken_rules", "broken_values")
 
+    @property
+    def valid(self) -> dict[str, DataFrame]:
+        return {name: self[name] for name in SHOP_TABLES}
 
-def clean_sources(raw: RawTables, materialize=None) -> CleanSources:
-    """Quarantine rows that break a constraint; parents are checked against
-    their valid rows, so the written tables keep every foreign key.
+    @property
+    def quarantine(self) -> dict[str, DataFrame]:
+        return {name: self.checked(name).where(F.size("broken_rules") > 0) for name in SHOP_TABLES}
 
-    `materialize(name, valid, quarantine)`, when given, stores each table as
-    soon as it is checked and returns the stored valid rows; children are then
-    checked against the stored parent instead of re-running its checks, which
-    keeps every table's plan one level deep. Tables go parents first.
+
+def clean_sources(raw: RawTables,
+                  materialize: Callable[[str, DataFrame], DataFrame] | None = None) -> CleanSources:
+    """Check all rows; parents count only if they are valid themselves, so the
+    valid tables keep every foreign key.
+
+    `materialize(name, checked)`, when given, stores each table as soon as it is
+    checked and returns the stored rows; children are then checked against the
+    stored parent instead of re-running its checks, which keeps every table's
+    plan one level deep. Tables go parents first.
     """
-    prepared = prepare_sources(raw)
-    valid: dict[str, DataFrame] = {}
-    quarantine: dict[str, DataFrame] = {}
+    prepared, sources = prepare_sources(raw), CleanSources()
     for name in SHOP_TABLES:
-        flagged = flag_rules(name, prepared[name], valid, distinct_parents=False)
-        good = flagged.where(F.size("broken_rules") == 0).drop("broken_rules")
-        bad = flagged.where(F.size("broken_rules") > 0)
-        if materialize is not None:
-            good = materialize(name, good, bad)
-        valid[name] = good
-        quarantine[name] = bad
-    return CleanSources(prepared, valid, quarantine, raw)
+        checked = flag_rules(name, prepared[name], sources, distinct_parents=False)
+        sources.tables[name] = checked if materialize is None else materialize(name, checked)
+    return sources
+
+
+def quarantine_report(sources: CleanSources) -> DataFrame:
+    """One row per quarantined row and rule it breaks, with the row's key and the offending text."""
+    parts = [rows.select(F.lit(name).alias("source_table"), row_key(name).alias("row_key"),
+                         F.explode("broken_values").alias("rule", "value"))
+             for name, rows in sources.quarantine.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union
 
 
 def load_sources(spark: SparkSession, data_dir: str) -> CleanSources:

@@ -47,9 +47,13 @@ def demand_lag_features(dense: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
     lags = [F.lag(F.col("items_sold").cast("double"), k).over(w).alias(f"lag_{k}")
             for k in range(1, n_lags + 1)]
     with_lags = dense.select("week_start", "product_category_name_en", "items_sold", *lags)
+    return with_lag_features(with_lags.where(F.col(f"lag_{n_lags}").isNotNull()), n_lags)
+
+
+def with_lag_features(lagged: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
+    """Append the mean of the lags and the week's month and ISO week."""
     mean = sum(F.col(f"lag_{k}") for k in range(1, n_lags + 1)) / n_lags
-    return (with_lags.where(F.col(f"lag_{n_lags}").isNotNull())
-            .withColumn("rolling_mean_4", mean)
+    return (lagged.withColumn("rolling_mean_4", mean)
             .withColumn("month", F.month("week_start"))
             .withColumn("week_of_year", F.weekofyear("week_start")))
 

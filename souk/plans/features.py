@@ -26,15 +26,19 @@ DELIVERY_FEATURE_COLUMNS = [
 
 
 def delivered_order_rollup(fact: DataFrame) -> DataFrame:
-    """One row per order delivered (status exactly 'delivered') with a delivery time.
+    """One row per order delivered (status exactly 'delivered') with a delivery time."""
+    return order_rollup(fact.where((F.col("order_status") == "delivered")
+                                   & F.col("order_delivered_customer_date").isNotNull()))
+
+
+def order_rollup(items: DataFrame) -> DataFrame:
+    """One row per order of the given fact rows.
 
     The first seller and the first category are separate minimums, so they may
     come from different items. Payment columns are constant per order, so their
     maximum is the order's value.
     """
-    delivered = fact.where((F.col("order_status") == "delivered")
-                           & F.col("order_delivered_customer_date").isNotNull())
-    return (delivered.groupBy("order_id", "customer_id", "order_purchase_timestamp",
+    return (items.groupBy("order_id", "customer_id", "order_purchase_timestamp",
                               "order_delivered_customer_date", "order_estimated_delivery_date")
             .agg(F.min("seller_id").alias("seller_id"),
                  F.sum("price").cast("decimal(20,2)").alias("order_price"),
@@ -84,6 +88,14 @@ def delivery_delay_features(rollup: DataFrame, customers: DataFrame, sellers: Da
         "order_estimated_delivery_date")
 
 
+def with_outcome(delivery: DataFrame) -> DataFrame:
+    """Append how the delivery went: days from purchase, days after the estimate, and whether it was late."""
+    return delivery.withColumns({
+        "delivery_days": days_between("order_purchase_timestamp", "order_delivered_customer_date"),
+        "delivery_delta_days": days_between("order_estimated_delivery_date", "order_delivered_customer_date"),
+        "was_late": F.col("is_late")})
+
+
 def review_features(delivery: DataFrame, reviews: DataFrame) -> DataFrame:
     """Delivery features of reviewed orders with durations and the lowest score.
 
@@ -91,15 +103,9 @@ def review_features(delivery: DataFrame, reviews: DataFrame) -> DataFrame:
     combined), so an order with many reviews cannot fan out the features.
     """
     lowest = reviews.groupBy("order_id").agg(F.min("review_score").alias("review_score"))
-    joined = delivery.join(lowest, "order_id", "inner")
+    joined = with_outcome(delivery).join(lowest, "order_id", "inner")
     return joined.select(
-        *DELIVERY_FEATURE_COLUMNS[:16],
-        days_between("order_purchase_timestamp", "order_delivered_customer_date")
-        .alias("delivery_days"),
-        days_between("order_estimated_delivery_date", "order_delivered_customer_date")
-        .alias("delivery_delta_days"),
-        F.col("is_late").alias("was_late"),
-        "review_score",
+        *DELIVERY_FEATURE_COLUMNS[:16], "delivery_days", "delivery_delta_days", "was_late", "review_score",
         (F.col("review_score") <= 2).cast("int").alias("is_negative_review"),
         "order_purchase_timestamp")
 

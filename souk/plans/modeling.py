@@ -356,18 +356,29 @@ def champion_levels(champ) -> list[tuple[str, str]]:
     return [(v["column_name"], v["level"]) for v in champ.vocabulary]
 
 
+class Champion:
+    """A model's champion version, loaded once."""
+
+    def __init__(self, registry: Registry, spec: ModelSpec):
+        run = registry.champion(spec.name)
+        if run is None:
+            raise RuntimeError(f"no champion version of {spec.name}")
+        self.spec, self.version, self.levels = spec, run.version, champion_levels(run)
+        self.model = load_model(spec, run.model_path)
+
+    def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """`keep` columns plus `prediction` (clipped at 0 for the forecaster) and,
+        for classifiers, `score` (probability of class 1)."""
+        out = self.model.transform(assemble(df, self.spec, self.levels, keep))
+        if self.spec.metric == "wape":
+            return out.select(*keep, F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
+        return out.select(*keep, "prediction", vector_to_array("probability")[1].alias("score"))
+
+
 def predict_with_champion(df: DataFrame, spec: ModelSpec, registry: Registry,
                           keep: list[str]) -> DataFrame:
-    """`keep` columns plus `prediction` (clipped at 0 for the forecaster) and,
-    for classifiers, `score` (probability of class 1)."""
-    champ = registry.champion(spec.name)
-    if champ is None:
-        raise RuntimeError(f"no champion version of {spec.name}")
-    model = load_model(spec, champ.model_path)
-    out = model.transform(assemble(df, spec, champion_levels(champ), keep))
-    if spec.metric == "wape":
-        return out.select(*keep, F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
-    return out.select(*keep, "prediction", vector_to_array("probability")[1].alias("score"))
+    """Predictions of the model's current champion, see `Champion.predict`."""
+    return Champion(registry, spec).predict(df, keep)
 
 
 def top_category_backtest(lagged: DataFrame, registry: Registry) -> DataFrame:

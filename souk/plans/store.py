@@ -1,93 +1,116 @@
-"""Stored tables of one input folder, rebuilt only when the inputs change.
+"""Stored tables of one set of input files, rebuilt only when the inputs change.
 
 The warehouse is built once and read many times, as any warehouse is: the
-cleaned sources, the fact and the feature tables are written as Parquet under
-the shared folder, next to a fingerprint of the input files (path, size and
-modification time of each). A later job over the same, unchanged inputs reads
-the stored table; changed inputs rebuild it. Writes go to a fresh folder that
-is renamed into place, so a reader never sees half a table and two builders
-cannot interleave their files.
+checked sources, the fact and the feature tables are written as Parquet under
+the shared folder, under a key made from the input files (path, size and
+modification time of each) and the library's code. A later job over the same,
+unchanged inputs reads the stored table; changed inputs build it anew beside the
+old one. Each write goes to a folder of its own, and a small pointer file names
+it once it is complete, so a reader never sees half a table, on object stores
+either, and a failed build leaves what was there readable.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.sources.raw import table_path
-
 
 def code_fingerprint() -> str:
     """Hash of the package's source, so that changed code never reads tables
-    that older code stored."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    that older code stored. Works from a folder and from a zip file alike."""
+    def sources(folder) -> Iterator[tuple[str, bytes]]:
+        for item in sorted(folder.iterdir(), key=lambda i: i.name):
+            if item.is_dir():
+                yield from sources(item)
+            elif item.name.endswith(".py"):
+                yield item.name, item.read_bytes()
+
     h = hashlib.sha256()
-    for dirpath, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(dirpath, f), "rb") as fh:
-                    h.update(f.encode() + fh.read())
+    for name, text in sources(files("souk")):
+        h.update(name.encode() + text)
     return h.hexdigest()
 
 
 class TableStore:
-    """Write-once, fingerprint-checked tables under `root`."""
+    """Write-once tables under `root`, all of the version named by `key`."""
 
-    def __init__(self, spark: SparkSession, root: str, data_dir: str, inputs: Sequence[str]):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.fingerprint = self._fingerprint([table_path(data_dir, n) for n in inputs]) \
-            + code_fingerprint()
-        self.key = hashlib.sha256(self.fingerprint.encode("utf-8")).hexdigest()[:20]
+    def __init__(self, spark: SparkSession, root: str, key: str, input_bytes: int = 0):
+        self.spark, self.root, self.key, self.input_bytes = spark, root.rstrip("/"), key, input_bytes
         self._frames: dict[str, DataFrame] = {}
 
-    # Hadoop FileSystem calls through the session's JVM: they work for any
-    # file system the cluster is configured for, not only local disks.
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _fingerprint(self, paths: list[str]) -> str:
-        entries = []
+    @classmethod
+    def for_inputs(cls, spark: SparkSession, root: str, paths: Sequence[str]) -> TableStore:
+        """The version that belongs to the present state of these files or folders."""
+        entries, size = [], 0
         for path in paths:
-            p, fs = self._fs(path)
+            p = spark._jvm.org.apache.hadoop.fs.Path(path)
+            fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
             if not fs.exists(p):
                 entries.append([path, -1, -1])
                 continue
-            for st in fs.listStatus(p):
-                entries.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
-        return json.dumps(sorted(entries))
+            found = fs.listFiles(p, True)
+            while found.hasNext():
+                status = found.next()
+                entries.append([status.getPath().toString(), status.getLen(), status.getModificationTime()])
+                size += status.getLen()
+        text = json.dumps(sorted(entries)) + code_fingerprint()
+        return cls(spark, root, hashlib.sha256(text.encode("utf-8")).hexdigest()[:20], size)
+
+    @classmethod
+    def published(cls, spark: SparkSession, root: str) -> TableStore | None:
+        """The version that was published last, or None."""
+        key = cls(spark, root, "")._read_pointer("published")
+        return cls(spark, root, key) if key else None
+
+    def publish(self) -> None:
+        """Make this version the one that `published` returns."""
+        self._write_pointer("published", self.key)
 
-    def has(self, name: str) -> bool:
-        if name in self._frames:
-            return True
-        done, fs = self._fs(f"{self.root}/{name}/{self.key}/_SUCCESS")
-        return bool(fs.exists(done))
+    # Hadoop FileSystem calls through the session's JVM: they work for any
+    # file system the cluster is configured for, not only local disks.
+    def _fs(self, name: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _read_pointer(self, name: str) -> str:
+        p, fs = self._fs(name)
+        if not fs.exists(p):
+            return ""
+        stream = fs.open(p)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_pointer(self, name: str, text: str) -> None:
+        p, fs = self._fs(name)
+        stream = fs.create(p, True)
+        stream.writeBytes(text)
+        stream.close()
+
+    def read(self, name: str) -> DataFrame | None:
+        """The stored table `name`, or None."""
+        if name not in self._frames:
+            folder = self._read_pointer(f"{name}/{self.key}/current")
+            if not folder:
+                return None
+            self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}/{self.key}/{folder}")
+        return self._frames[name]
 
     def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table `name`, building and storing it first if needed.
 
-        Each input fingerprint has its own folder, so nothing stored is ever
-        overwritten or removed; only this call's own unfinished folder is
-        cleaned up when another builder got there first.
+        Nothing stored is ever overwritten or removed. Two builders at once
+        write to different folders, and either result is good.
         """
-        if name in self._frames:
-            return self._frames[name]
-        path = f"{self.root}/{name}/{self.key}"
-        done, fs = self._fs(f"{path}/_SUCCESS")
-        if not fs.exists(done):
-            fresh = f"{self.root}/{name}/_building-{self.key}-{uuid.uuid4().hex}"
-            build().write.parquet(fresh)
-            src, _ = self._fs(fresh)
-            target, _ = self._fs(path)
-            if not fs.rename(src, target):
-                fs.delete(src, True)
-                if not fs.exists(done):
-                    raise RuntimeError(f"could not store {name} at {path}")
-        self._frames[name] = self.spark.read.parquet(path)
-        return self._frames[name]
+        if self.read(name) is None:
+            folder = uuid.uuid4().hex
+            build().write.parquet(f"{self.root}/{name}/{self.key}/{folder}")
+            self._write_pointer(f"{name}/{self.key}/current", folder)
+        return self.read(name)

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from souk.plans.cleaning import CleanSources, clean_sources, load_sources
 from souk.plans.store import TableStore
 from souk.session import has_shared_root, shared_path
-from souk.sources.raw import SHOP_TABLES, RawTables, dataset_tag
+from souk.sources.raw import RawTables, dataset_tag
+
+
+INPUT_BYTES_PER_PART = 256 << 20  # of all sources, for each part of the stored fact
 
 
 def staging_models(v: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -132,49 +135,38 @@ def fact_orders(items_enriched: DataFrame, orders: DataFrame,
                 "product_category_name_en", "seller_state"))
 
 
-def date_clustered(fact: DataFrame) -> DataFrame:
-    """The fact laid out by purchase date for storage.
+def date_clustered(fact: DataFrame, parts: int | None = None) -> DataFrame:
+    """The fact laid out by purchase date for storage, in `parts` ranges (default: as Spark sizes them).
 
     Range partitioning on (order_date, order_id) gives every file a narrow
     date range, so date filters skip whole files; the order id lets the range
     sampler split a date that holds a large share of all items.
     """
-    n = fact.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return fact.repartitionByRange(int(n), "order_date", "order_id") \
-        .sortWithinPartitions("order_date", "order_id")
+    keys = ["order_date", "order_id"]
+    ranged = fact.repartitionByRange(parts, *keys) if parts else fact.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
-class StoredSources:
-    """Valid source tables read from a TableStore.
+class StoredSources(CleanSources):
+    """Checked source tables read from a TableStore.
 
-    The cleaning plan is only constructed when the store lacks the tables;
-    then all nine are checked and stored parents first, each child checked
-    against its stored parent.
+    When the store lacks them, all nine are checked and stored parents first,
+    each child checked against its stored parent. Every table is written once,
+    with the rules that its rows break.
     """
 
-    def __init__(self, store: TableStore, raw):
+    def __init__(self, store: TableStore, raw: RawTables):
+        super().__init__()
         self.store, self.raw = store, raw
-        self._clean: CleanSources | None = None
-
-    @property
-    def clean(self) -> CleanSources:
-        if self._clean is None:
-            self._clean = clean_sources(
-                self.raw, lambda name, good, bad: self.store.get(f"sources/{name}", lambda: good))
-        return self._clean
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if not self.store.has(f"sources/{name}"):
-            return self.clean.valid[name]
-        return self.store.get(f"sources/{name}", lambda: self.clean.valid[name])
 
-    @property
-    def valid(self) -> dict[str, DataFrame]:
-        return {n: self[n] for n in SHOP_TABLES}
-
-    @property
-    def quarantine(self) -> dict[str, DataFrame]:
-        return self.clean.quarantine
+    def checked(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            if (stored := self.store.read(f"checked/{name}")) is not None:
+                self.tables[name] = stored
+            else:
+                self.tables = clean_sources(self.raw, lambda table, rows: self.store.get(
+                    f"checked/{table}", lambda: rows)).tables
+        return self.tables[name]
 
 
 class Warehouse:
@@ -194,9 +186,13 @@ class Warehouse:
         if not stored or not has_shared_root(spark):
             # without a shared folder nothing can be stored: plan from raw tables
             return cls(load_sources(spark, data_dir))
-        store = TableStore(spark, shared_path(spark, "store", dataset_tag(data_dir)), data_dir,
-                           SHOP_TABLES)
-        return cls(StoredSources(store, RawTables(spark, data_dir)), store)
+        return cls.over(RawTables(spark, data_dir), shared_path(spark, "store", dataset_tag(data_dir)))
+
+    @classmethod
+    def over(cls, raw: RawTables, root: str) -> "Warehouse":
+        """The warehouse of any set of exports, stored under `root`."""
+        store = TableStore.for_inputs(raw.spark, root, raw.inputs)
+        return cls(StoredSources(store, raw), store)
 
     def stored(self, name: str, build) -> DataFrame:
         return self.store.get(name, build) if self.store is not None else build()
@@ -246,8 +242,13 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self.stored("fact_orders", lambda: date_clustered(fact_orders(
-            self.order_items_enriched, self.sources["market_orders"], self.order_payment_summary)))
+        def build() -> DataFrame:
+            return fact_orders(self.order_items_enriched, self.sources["market_orders"], self.order_payment_summary)
+
+        if self.store is None:
+            return build()
+        parts = max(self.store.spark.sparkContext.defaultParallelism, self.store.input_bytes // INPUT_BYTES_PER_PART)
+        return self.store.get("fact_orders", lambda: date_clustered(build(), parts))
 
     def marts(self) -> dict[str, DataFrame]:
         """The five dimensions and the fact, by name."""

@@ -65,6 +65,12 @@ SHOP_TABLES = (
     "market_orders", "order_items", "order_payments", "order_reviews",
 )
 
+# A partner shop delivers these tables in one file, whose rows name their table.
+PARTNER_TABLES = tuple(t for t in SHOP_TABLES if t not in ("category_translation", "geolocation"))
+RAW_SCHEMAS["partner_exports"] = T.StructType(
+    [T.StructField("source_table", S),
+     *{f.name: f for t in PARTNER_TABLES for f in RAW_SCHEMAS[t].fields}.values()])
+
 
 def dataset_tag(data_dir: str) -> str:
     """A folder-safe name for one input folder, so outputs of different
@@ -98,7 +104,15 @@ class RawTables:
         self.data_dir = data_dir
         self._frames: dict[str, DataFrame] = {}
 
+    @property
+    def inputs(self) -> list[str]:
+        """Paths of the files that hold the shop exports."""
+        return [table_path(self.data_dir, name) for name in SHOP_TABLES]
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.data_dir, name)
+            self._frames[name] = self._read(name)
         return self._frames[name]

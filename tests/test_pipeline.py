@@ -38,7 +38,7 @@ def dirty_dir(spark, sf0001, tmp_path_factory):
 
 
 def test_load_quarantines_and_counts(spark, sf0001, dirty_dir, tmp_path):
-    report = {r.source_table: r for r in loading.load_raw_sources(spark, dirty_dir, str(tmp_path / "a")).collect()}
+    report = {r.source_table: r for r in loading.load_raw_sources(RawTables(spark, dirty_dir), str(tmp_path / "a")).collect()}
     for r in report.values():
         assert r.rows_written == r.rows_read - r.rows_deduplicated + r.rows_added - r.rows_quarantined
     # the repeated order id quarantines both copies, and with them the order's
@@ -53,16 +53,15 @@ def test_load_quarantines_and_counts(spark, sf0001, dirty_dir, tmp_path):
     assert report["order_payments"].rows_quarantined == children["order_payments"]
     assert report["sellers"].rows_quarantined == 1
     assert report["category_translation"].rows_added >= 1
-    q = spark.read.parquet(str(tmp_path / "a" / "quarantine" / "order_reviews"))
+    first = loading.published_sources(spark, str(tmp_path / "a"))
+    q = first.quarantine["order_reviews"]
     rules = sorted(r for row in q.collect() for r in row.broken_rules)
     assert rules == sorted(["max_length:review_comment_title", "score_range"]
                            + ["missing_parent:order_id"] * (2 + children["order_reviews"]))
-    assert not [p for p in os.listdir(tmp_path / "a") if p.startswith("_staging")]
-    again = loading.load_raw_sources(spark, dirty_dir, str(tmp_path / "b")).collect()
+    again = loading.load_raw_sources(RawTables(spark, dirty_dir), str(tmp_path / "b")).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, report.values()))
     for name in SHOP_TABLES:
-        a = spark.read.parquet(str(tmp_path / "a" / "sources" / name))
-        b = spark.read.parquet(str(tmp_path / "b" / "sources" / name))
+        a, b = first[name], loading.published_sources(spark, str(tmp_path / "b"))[name]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -81,7 +80,7 @@ def test_violations_count_each_rule(spark, dirty_dir):
 
 def test_warehouse_data_tests(spark, sf001, tmp_path):
     wh = Warehouse.from_dir(spark, sf001, stored=False)
-    report = loading.build_warehouse(spark, wh, str(tmp_path)).collect()
+    report = loading.build_warehouse(wh, str(tmp_path)).collect()
     assert len(report) == 49
     failing = {(r.model, r.column_name, r.test): r.failures for r in report if r.status == "fail"}
     # the raw exports carry an upper-case status, which the accepted-values test must catch

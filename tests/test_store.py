@@ -18,14 +18,15 @@ def test_store_reuses_and_rebuilds(spark, tmp_path):
             return spark.range(n)
         return run
 
-    first = TableStore(spark, root, str(data), ["t"])
+    inputs = [str(data / "t.parquet")]
+    first = TableStore.for_inputs(spark, root, inputs)
     assert first.get("x", build(3)).count() == 3
-    again = TableStore(spark, root, str(data), ["t"])
+    again = TableStore.for_inputs(spark, root, inputs)
     assert again.key == first.key
     assert again.get("x", build(7)).count() == 3  # stored table reused
     assert calls == [3]
     spark.range(9).write.mode("append").parquet(str(data / "t.parquet"))
-    changed = TableStore(spark, root, str(data), ["t"])
+    changed = TableStore.for_inputs(spark, root, inputs)
     assert changed.key != first.key
     assert changed.get("x", build(7)).count() == 7
     assert sorted(os.listdir(tmp_path / "store" / "x")) == sorted([first.key, changed.key])
