@@ -34,6 +34,13 @@ def test_csv_keeps_leading_zeros_and_multiline_quotes(spark, tmp_path):
     assert reviews[0]["review_comment_message"] == 'line one\nsaid "fine"'
 
 
+def test_csv_columns_are_found_by_name_and_text_stays_as_it_was(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_bytes(
+        b'seller_state,seller_city,seller_id,seller_zip_code_prefix\nSP," a\r\nb, ""c"" ",s1,00007\n"",x ,s2,1\n')
+    rows = sorted(map(tuple, read_csv_export(spark, str(tmp_path / "sellers.csv"), "sellers").collect()))
+    assert rows == [("s1", "00007", ' a\r\nb, "c" ', "SP"), ("s2", "1", "x ", None)]
+
+
 def test_time_text_parsing(spark):
     rows = [("2023-01-05 10:11:12",), ("2023-01-05",), ("0000-00-00 00:00:00",),
             ("2023-02-30 00:00:00",), (" 2023-01-05",), ("",), (None,)]

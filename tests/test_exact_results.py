@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from souk.functions.columns import mean_half_up, parse_time
 from souk.operators.drift import numeric_drift
 from souk.operators.neighbours import approx_top_k, exact_top_k
+from souk.operators.ordered import prefix_totals
 from souk.plans.adhoc_sql import run_readonly
 from souk.plans.scoring import request_errors
 from souk.sources.raw import dataset_tag
@@ -19,6 +20,16 @@ def test_means_are_rounded_once(spark):
     assert found == [Decimal("0.2"), Decimal("0.3"), Decimal("-0.3"), None]
 
 
+def test_running_totals_do_not_depend_on_the_number_of_buckets(spark):
+    values = [(i % 2, (i * 37) % 101 / 7, i) for i in range(101)]
+    rows = spark.createDataFrame(values, "g int, v double, n long")
+    expected = sorted((g, v, sum(m for h, w, m in values if h == g and w < v),
+                       min((w for h, w, _ in values if h == g and w > v), default=None)) for g, v, _ in values)
+    for buckets in (None, 1, 7, 64):
+        found = prefix_totals(rows, ["g"], "v", ["n"], buckets=buckets, next_value=True)
+        assert sorted(map(tuple, found.select("g", "v", "n_before", "next_v").collect())) == expected
+
+
 def test_time_text_with_a_line_break_is_refused(spark):
     rows = spark.createDataFrame([("2023-01-05 10:11:12\n",), ("2023-01-05 10:11:12",)], "t string")
     assert [r[0] is None for r in rows.select(parse_time("t")).collect()] == [True, False]

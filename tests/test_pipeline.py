@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk import jobs
-from souk.plans import cleaning, loading, modeling, scoring
+from souk.plans import cleaning, demand, loading, modeling, outlook, scoring
 from souk.plans.features import Features
 from souk.plans.warehouse import Warehouse
 from souk.sources.raw import SHOP_TABLES, RAW_SCHEMAS, RawTables
@@ -63,6 +63,10 @@ def test_load_quarantines_and_counts(spark, sf0001, dirty_dir, tmp_path):
     for name in SHOP_TABLES:
         a, b = first[name], loading.published_sources(spark, str(tmp_path / "b"))[name]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # a load that fails leaves the published version as it was
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        loading.load_raw_sources(RawTables(spark, str(tmp_path / "missing")), str(tmp_path / "a"))
+    assert loading.published_sources(spark, str(tmp_path / "a")).store.key == first.store.key
 
 
 def test_violations_count_each_rule(spark, dirty_dir):
@@ -151,6 +155,34 @@ def test_batch_and_stream_scoring_agree_and_resume(spark, sf0001, small_registry
     assert spark.read.parquet(paths["quarantine"]).count() == requests.count() - n_valid
 
 
+def test_forecast_rests_on_sales_then_on_itself(spark, sf001, small_registry):
+    dense = demand.dense_weekly_demand(Features(Warehouse.from_dir(spark, sf001)).ml_weekly_demand_features)
+    category = "product_category_name_en"
+    sales = {}
+    for r in dense.orderBy("week_start").collect():
+        sales.setdefault(r[category], []).append(float(r.items_sold))
+    last = dense.agg(F.max("week_start")).first()[0]
+    found = {}
+    for r in outlook.forecast_weeks(dense, small_registry, 2).orderBy("week_start").collect():
+        found.setdefault(r[category], []).append((r.week_start, r.predicted_items_sold))
+    assert set(found) == set(sales) and all((week[0] - last).days == 7 * (i + 1) for x in found.values() for i, week in enumerate(x))
+    # the second week, predicted from the sales and the first week's forecast
+    rows = [(c, found[c][1][0], found[c][0][1], *sales[c][:-4:-1]) for c in sales]
+    lagged = spark.createDataFrame(rows, f"{category} string, week_start date, lag_1 double, lag_2 double, lag_3 double, lag_4 double")
+    again = modeling.predict_with_champion(demand.with_lag_features(lagged), modeling.WEEKLY_DEMAND, small_registry, [category])
+    assert {r[category]: r.prediction for r in again.collect()} == {c: weeks[1][1] for c, weeks in found.items()}
+
+
+def test_every_open_or_unreviewed_order_gets_a_risk(spark, sf0001, small_registry):
+    ft = Features(Warehouse.from_dir(spark, sf0001))
+    found = outlook.order_risks(ft, small_registry).collect()
+    open_orders = {r.order_id for r in ft.wh.fact_orders.where(F.col("order_status").isin(outlook.OPEN_STATUSES)).collect()}
+    delivered, reviewed = ({r.order_id for r in t.collect()} for t in (ft.ml_delivery_delay_features, ft.ml_review_features))
+    assert sorted((r.model_name, r.order_id) for r in found) == sorted(
+        [("delivery_delay_classifier", i) for i in open_orders] + [("review_negative_classifier", i) for i in delivered - reviewed])
+    assert all(r.prediction == (r.probability >= 0.5) if r.probability is not None else r.prediction is None for r in found)
+
+
 def test_saved_model_scores_like_the_fitted_one(spark, sf0001, small_registry):
     ft = Features(Warehouse.from_dir(spark, sf0001))
     rows = modeling.training_frames(ft)["delivery_delay_classifier"]
