@@ -10,18 +10,22 @@ an item contains is found, wherever it stands, in one pass over the text.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from souk.llm.batches import chunks
+from souk.llm.stored import stored
 
 # Words are runs of letters, digits and non-ASCII bytes; everything else separates them.
 SEPARATED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                   for c in range(256))
+WORD = re.compile(rb"[^ ]+")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -171,7 +175,40 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, *, window: int =
     return kept.mapInArrow(run, schema)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, *, max_coverage: float = 0.0, window: int = 10) -> DataFrame:
-    """Keep the documents whose share of benchmark words is at most `max_coverage`, unchanged."""
-    marked = mark_benchmark_text(docs, benchmark, window=window)
-    return marked.where(marked.n_hit <= marked.n_words * max_coverage).select(*docs.columns)
+def without_words(text: str, spans: list[list[int]]) -> str:
+    """The text without these runs of words (start, end)."""
+    data, kept, at = text.encode(), b"", 0
+    places = [m.span() for m in WORD.finditer(data.translate(SEPARATED))]
+    for start, end in spans:
+        kept += data[at:places[start][0]]
+        at = places[end - 1][1]
+        while (not kept or kept[-1:].isspace()) and data[at:at + 1].isspace():
+            at += 1
+    return (kept + data[at:]).decode()
+
+
+def _cut(marked: DataFrame, text_col: str) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, text_col):
+                texts = [without_words(text.as_py(), spans.as_py()) if len(spans) else text.as_py()
+                         for text, spans in zip(part.column(text_col), part.column("hit_spans"))]
+                place = part.schema.get_field_index(text_col)
+                yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
+
+    return marked.mapInArrow(cut, marked.schema)
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, *, max_coverage: float = 0.5, window: int = 10,
+                  text_col: str = "text") -> DataFrame:
+    """Cut benchmark wording out of the texts; other columns stay.
+
+    Documents of which more than the share `max_coverage` is benchmark wording go as a whole.
+    """
+    marked = mark_benchmark_text(docs, benchmark, window=window, text_col=text_col)
+    kept = marked.where(F.col("n_hit") <= F.col("n_words") * max_coverage)
+    left = _cut(kept, text_col).select(*docs.columns)
+    # words on both sides of a cut may make up benchmark wording that was not there before
+    cut = _cut(kept.where("contaminated"), text_col).select(*docs.columns)
+    joints = mark_benchmark_text(cut, benchmark, window=window, text_col=text_col).where("contaminated")
+    return left if joints.isEmpty() else decontaminate(stored(left), benchmark, max_coverage=max_coverage, window=window, text_col=text_col)

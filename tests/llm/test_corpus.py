@@ -119,6 +119,18 @@ def test_decontamination_matches_brute_force(spark):
         assert (row.n_words, row.n_hit, row.n_items) == (len(words), len(hit), len(names))
 
 
+def test_decontamination_cuts_only_benchmark_words(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    other = " ".join(f"v{i}" for i in range(12))
+    clean = " ".join(f"c{i}" for i in range(40))
+    halves = item.split()[:6], item.split()[6:]
+    texts = [f"Ünder, {clean}. {item.upper()}! {clean}", clean, f"{item} one more", None,
+             " ".join([clean, *halves[0], other, *halves[1], clean])]  # the item's halves meet once the other item is gone
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = decontamination.decontaminate(docs, spark.createDataFrame([(1, item), (2, other)], "item_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: f"Ünder, {clean}. ! {clean}", 1: clean, 3: None, 4: f"{clean} {clean}"}
+
+
 def test_languages(spark):
     # made-up texts of two invented languages
     rows = [(i, ("kalo miru tane " if i % 2 else "schrupf zwock brumpt ") * 20, "ka" if i % 2 else "sch") for i in range(10)]
