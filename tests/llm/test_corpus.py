@@ -119,6 +119,18 @@ def test_decontamination_matches_brute_force(spark):
         assert (row.n_words, row.n_hit, row.n_items) == (len(words), len(hit), len(names))
 
 
+def test_benchmark_in_many_parts_gives_the_same(spark):
+    rng = random.Random(8)
+    items = spark.createDataFrame([(i, sentence(rng, 30)) for i in range(40)] + [(40, "lone")], "item_id long, text string")
+    wording = [r.text for r in items.collect()]
+    texts = [" ".join([sentence(rng, 9), wording[i][:120], "Lone", wording[i + 9]]) for i in range(30)] + [None, sentence(rng)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, parts = decontamination.Benchmark(items), decontamination.Benchmark(items, part_words=100)
+    assert (whole.parts, parts.parts) == (1, 13)
+    found = [sorted(map(str, decontamination.mark_benchmark_text(docs, b).collect())) for b in (whole, parts)]
+    assert found[0] == found[1] and sum("n_items=3" in row for row in found[0]) == 30
+
+
 def test_decontamination_cuts_only_benchmark_words(spark):
     item = " ".join(f"w{i}" for i in range(12))
     other = " ".join(f"v{i}" for i in range(12))
