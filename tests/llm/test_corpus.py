@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,13 +155,32 @@ def test_languages(spark):
 
 
 def test_probabilities_add_up_to_one(docs):
-    model = language_model.fit_model(docs, order=3)
+    spelling = language_model.fit_spelling(docs, order=3)
     for before in (b"su", b"\1\1", b"zq"):
         runs = np.array([before[0] << 16 | before[1] << 8 | last for last in range(256)])
-        assert (10 ** model.log_probability(runs)).sum() == pytest.approx(1)
+        assert (10 ** spelling.log_probability(runs)).sum() == pytest.approx(1)
+    model = language_model.fit_model(docs, order=3)
     assert language_model.score_texts(docs, model).where("score is null or score > 0").count() == 0
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(3)
+    lines = [f"the {a} crossed the {b} before the {c} was dark" for a in ("traveller", "merchant", "herd") for b in ("river", "valley") for c in ("sky", "road")]
+    texts = [" ".join(rng.choices(lines, k=8)) for _ in range(30)]
+    model = language_model.fit_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    fluent = " ".join(rng.choices(lines, k=8))
+    mixed = " ".join(rng.sample(fluent.split(), len(fluent.split())))
+    found = {r.text: r for r in language_model.score_texts(spark.createDataFrame([(fluent,), (mixed,), ("",), ("q" * 5000,)], "text string"), model).collect()}
+    assert found[fluent].base_score == pytest.approx(found[mixed].base_score)
+    assert found[fluent].score > found[mixed].score + 40
+    assert -1e5 < found["q" * 5000].score < -1000
+    # all words after a known context, the text's end included, leave little for unknown ones
+    words = np.append(np.unique(language_model.word_keys(pa.array(texts))[0]), language_model.END_WORD)
+    crossed, the = language_model.word_keys(pa.array(["crossed the"]))[0]
+    runs = [np.full(len(words), crossed), np.full(len(words), the), words]
+    assert 0.99 < (10 ** model.log_probability(runs, lambda unknown: np.zeros(len(unknown)))).sum() <= 1 + 1e-9
+
+
 def test_secrets(spark):
     # made-up credentials
     text = 'x password = "abc123" AKIA' + "Q" * 16 + " " + "0a1b2c3d" * 4 + " token: ab"
