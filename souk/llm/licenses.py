@@ -21,7 +21,23 @@ from souk.llm.decontamination import words_of
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Notices and license texts by label. Each begins with mandatory words.
+BSD_OPENING = """redistribution and use in source and binary forms with or without modification are permitted
+    provided that the following conditions are met
+    [1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+    [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution """
+BSD_ADVERTISING = """[3] all advertising materials mentioning features or use of this software must display the following
+    acknowledgement this product includes software developed by <12> """
+BSD_NAMES = """[3] [4] neither the name of <10> nor the names of [its] [contributors] <2> may be used to endorse or promote products
+    derived from this software without specific prior written permission """
+BSD_DISCLAIMER = """this software is provided by <10> as is and any express or implied warranties including but not limited to
+    the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <10> be liable
+    for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of
+    substitute goods or services loss of use data or profits or business interruption however caused and on any theory of liability
+    whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this
+    software even if advised of the possibility of such damage"""
+
+# Notices and whole license texts by label. Each begins with mandatory words.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license [,] version 2.0 [the license]"),
     ("gpl-2.0", "licensed under the [terms of the] gnu general public license [,] version 2 [only] [or any later version]"),
@@ -30,14 +46,26 @@ TEMPLATES = [
                    "as published by the free software foundation [,] either version <2> of the license or "
                    "[at your option] any later version"),
     ("mit-notice", "released under the [terms of the] mit license"),
-    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                 "and associated documentation files [the software] to deal in the software without restriction"),
+    ("mit-text", """permission is hereby granted free of charge to any person obtaining a copy of this software
+        and associated documentation files [the software] to deal in the software without restriction including without limitation
+        the rights to use copy modify merge publish distribute sublicense and/or sell copies of the software and to permit persons
+        to whom the software is furnished to do so subject to the following conditions the above copyright notice and this
+        permission notice [including the next paragraph] shall be included in all copies or substantial portions of the software
+        the software is provided as is without warranty of any kind express or implied including but not limited to the warranties
+        of merchantability fitness for a particular purpose and noninfringement in no event shall <10> be liable for any claim
+        damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the
+        software or the use or other dealings in the software"""),
     ("cc-by-nc-4.0", "licensed under [a] [creative commons] cc by-nc 4.0 [international] [license]"),
     ("cc-by-4.0", "licensed under [a] [creative commons] cc by 4.0 [international] [license]"),
-    ("bsd-text", "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met"),
-    ("isc-text", "permission to use copy modify and/or distribute this software for any purpose with or without fee "
-                 "is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("bsd-2-clause-text", BSD_OPENING + BSD_DISCLAIMER),
+    ("bsd-3-clause-text", BSD_OPENING + BSD_NAMES + BSD_DISCLAIMER),
+    ("bsd-4-clause-text", BSD_OPENING + BSD_ADVERTISING + BSD_NAMES + BSD_DISCLAIMER),
+    ("isc-text", """permission to use copy modify [and] [or] distribute this software for any purpose with or without fee
+        is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+        the software is provided as is and <10> disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness in no event shall <10> be liable for any special direct indirect or consequential
+        damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or
+        other tortious action arising out of or in connection with the use or performance of this software"""),
     ("copyright-notice", "all rights reserved [by] <6> licensed under <8> license"),
 ]
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -198,6 +199,19 @@ def test_license_templates(spark):
     assert found == {0: ("apache", "apache,apache-2.0"), 1: ("", ""), 2: ("cc-by", "cc-by"), 3: ("mit", "mit,mit-notice"), 4: ("", "")}
 
 
+def test_license_texts_are_compared_to_their_end(spark):
+    def plain(label):  # the template's own wording, with made-up names in the replaceable regions
+        return re.sub(r"<\d+>", "Ada Example", dict(licenses.TEMPLATES)[label]).replace("[", "").replace("]", "")
+
+    labels = ["mit-text", "isc-text", "bsd-2-clause-text", "bsd-3-clause-text", "bsd-4-clause-text"]
+    changed = [plain("mit-text").replace("subject to", "except for commercial use subject to"),
+               plain("bsd-3-clause-text").replace("this software is provided", "commercial use is forbidden this software is provided"),
+               plain("mit-text")[:300]]
+    docs = spark.createDataFrame(list(enumerate([*map(plain, labels), *changed])), "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.label_licenses(docs).collect()}
+    assert [found[i] for i in range(8)] == [*[(label, 1.0) for label in labels], *[("", 0.0)] * 3]
+
+
 def test_mixing_meets_targets(docs):
     found = mixing.mix_sources(docs, max_epochs=1.5).collect()
     assert len(found) == docs.count()
