@@ -2,8 +2,8 @@
 
 Each language has a distribution over hashed runs of three bytes. A text is seen
 as a mixture: expectation-maximisation estimates what share of its runs each
-language contributes. Starting from the single best language, others join as
-long as they raise the likelihood by more than a penalty that grows with the
+language contributes. Starting from the single best language, each other one
+joins if it raises the likelihood by more than a penalty that grows with the
 length of the text, so stray names or quotes do not count as languages.
 """
 
@@ -69,9 +69,8 @@ class LanguageModel:
                 continue
             trial = [*chosen, int(other)]
             new, likelihood = self._mixture(chances[:, trial], counts)
-            if likelihood - best <= price:
-                break
-            chosen, shares, best = trial, new, likelihood
+            if likelihood - best > price:
+                chosen, shares, best = trial, new, likelihood
         return sorted(((self.names[i], float(s)) for i, s in zip(chosen, shares)), key=lambda x: (-x[1], x[0]))
 
 

@@ -155,6 +155,15 @@ def test_languages(spark):
     assert set(found[12].languages) == {"ka", "sch"}
 
 
+def test_third_language_is_found_behind_a_close_relative():
+    # made-up languages; the first two are nearly the same
+    texts = ["kalo miru tane " * 50 + "velu", "kalo miru tane " * 50 + "vela", "schrupf zwock brumpt " * 50]
+    counts = np.array([np.bincount(languages.trigrams(np.frombuffer(t.encode(), np.uint8)), minlength=1 << languages.BITS) for t in texts])
+    model = languages.LanguageModel(["ka", "kb", "sch"], counts.astype(float))
+    found = model.languages(b"kalo miru tane " * 20 + b"velu " + b"schrupf zwock brumpt " * 3)
+    assert [name for name, _ in found] == ["ka", "sch"]
+
+
 def test_probabilities_add_up_to_one(docs):
     spelling = language_model.fit_spelling(docs, order=3)
     for before in (b"su", b"\1\1", b"zq"):
