@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm import decontamination, language_model, languages, licenses, mixing, quality, repeated_passages as passages, secrets, simhash
+from souk.llm.url_filter import Rule, judge_urls
+
+# Sites that are taken or left whatever the model says; the longest rule that fits decides.
+SITE_RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -68,3 +72,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that earlier documents have."""
     return passages.remove_repeated_passages(_documents(spark, folder)).drop("kept")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is wanted, judged by its address."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"), SITE_RULES).drop("url")
