@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 
 # ASCII letters A-Z lowered, every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -72,6 +72,13 @@ def add_columns(df: DataFrame, fields: Sequence[StructField],
     return kept.mapInArrow(run, schema)
 
 
+def shielded(docs: DataFrame, names: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`work(docs)`, where columns of the caller that bear one of `names` step aside and come back unchanged."""
+    taken = {name.lower() for name in names}
+    aside = {column: f"_souk_aside_{column}" for column in docs.columns if column.lower() in taken}
+    return work(docs.withColumnsRenamed(aside)).withColumnsRenamed({hidden: column for column, hidden in aside.items()})
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word (n + 1 values)."""
     if not len(data):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from souk.llm.batches import add_columns, chunks, flat_utf8, hash_words, mix, word_spans
+from souk.llm.batches import add_columns, chunks, flat_utf8, hash_words, mix, shielded, word_spans
 from souk.llm.mapped import MappedTable, write_mapped
 from souk.llm.stored import stored
 
@@ -309,7 +309,7 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame | Benchmark, *, wi
     counted = add_columns(kept, [StructField("n_words", LongType())], lambda texts: [pa.array(np.diff(word_hashes(texts)[1]))], text_col)
     none = {"n_hit": F.lit(0).cast("long"), "n_items": F.lit(0).cast("long"), "items_sha256": F.lit(hashlib.sha256().hexdigest()),
             "hit_spans": F.array().cast("array<array<long>>")}
-    marked = counted.withColumn("text_key", key).join(found, "text_key", "left")
+    marked = counted.join(found.withColumnRenamed("text_key", "_souk_text_key"), key == F.col("_souk_text_key"), "left")
     marked = marked.withColumns({name: F.coalesce(name, value) for name, value in none.items()})
     return marked.withColumn("contaminated", F.col("n_hit") > 0).select(*kept.columns, *RESULT)
 
@@ -340,15 +340,19 @@ def _cut(marked: DataFrame, text_col: str) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame | Benchmark, *, max_coverage: float = 0.5, window: int = 10,
                   text_col: str = "text") -> DataFrame:
-    """Cut benchmark wording out of the texts; other columns stay.
+    """Cut benchmark wording out of the texts; other columns stay, whatever their names.
 
     Documents of which more than the share `max_coverage` is benchmark wording go as a whole.
     """
     if isinstance(benchmark, DataFrame):
         benchmark = Benchmark(benchmark, window)
+    return shielded(docs, RESULT, lambda rows: _decontaminate(rows, benchmark, max_coverage, text_col))
+
+
+def _decontaminate(docs: DataFrame, benchmark: Benchmark, max_coverage: float, text_col: str) -> DataFrame:
     marked = mark_benchmark_text(docs, benchmark, text_col=text_col)
     kept = marked.where(F.col("n_hit") <= F.col("n_words") * max_coverage)
     left = _cut(kept, text_col).select(*docs.columns)
     # words on both sides of a cut may make up benchmark wording that was not there before
     joints = _find(_cut(kept.where("contaminated"), text_col).select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")), benchmark)
-    return left if joints.isEmpty() else decontaminate(stored(left), benchmark, max_coverage=max_coverage, text_col=text_col)
+    return left if joints.isEmpty() else _decontaminate(stored(left), benchmark, max_coverage, text_col)

@@ -9,7 +9,6 @@ length of the text, so stray names or quotes do not count as languages.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,16 +20,14 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 from souk.llm.batches import LOWER, add_columns, chunks, flat_utf8
 
 BITS = 15
-LETTER = re.compile(r"[^\W\d_]")
 # Bytes that are neither letters nor part of non-ASCII characters count as blanks.
 CLEAN = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), LOWER, 32).astype(np.uint32)
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
     """Hashed runs of three bytes, case and marks ignored; runs of blanks are left out."""
-    if len(data) < 3:
-        data = np.concatenate([[32], data, [32, 32]]).astype(np.uint8)
-    clean = CLEAN[data]
+    clean = np.full(len(data) + 2, CLEAN[32])  # blanks around the text, so that its first and last letter count
+    clean[1:-1] = CLEAN[data]
     packed = clean[:-2] << 16 | clean[1:-1] << 8 | clean[2:]
     packed = packed[(clean[1:-1] != 32) | ((clean[:-2] != 32) & (clean[2:] != 32))]
     return (packed * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
@@ -113,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
         found = []
         for text in texts:
             text = text.as_py()
-            found.append(shared.value.languages(text.encode()) if text and LETTER.search(text) else [])
+            found.append(shared.value.languages(text.encode()) if text and any(map(str.isalpha, text)) else [])
         return [pa.array([f[0][0] if f else "und" for f in found]), pa.array([f[0][1] if f else 0.0 for f in found]),
                 pa.array([[name for name, _ in f] for f in found], pa.list_(pa.string()))]
 

@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, *, source_col
     an empty table gives an empty result. Equal rows are separate documents.
     Input columns named like the appended ones are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "taken", "weight")
+    docs = docs.drop("size", "source_size", "target", "taken")
     sized = docs.withColumn("size", word_count(F.col(text_col)))
     # the place of a document in its source's seeded order, from 0 to 1
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("size")), F.lit(1 << 40)) / F.lit(float(1 << 40))
@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, *, source_col
     weights = cyclic_weights(docs, source_col, cycle) if weights is None else weights.select(source_col, "weight")
     matched = sources.alias("s").join(weights.alias("w"), F.col(f"s.{source_col}").eqNullSafe(F.col(f"w.{source_col}")))
     targets = fill_targets(matched.select(F.col(f"s.{source_col}").alias("_source"), "source_size", "_rows", "weight"),
-                           max_epochs)
+                           max_epochs).drop("weight")
     keyed = (sized.join(targets, F.col(source_col).eqNullSafe(F.col("_source")))
              .withColumn("_draw", draw)
              .withColumn("_bucket", F.floor(F.col("_draw") * F.ceil(F.col("_rows") / ROWS_PER_BUCKET))))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField
 
-from souk.llm.batches import NOT_SPACE, add_columns, flat_utf8, hash_words, mix, word_spans
+from souk.llm.batches import NOT_SPACE, add_columns, flat_utf8, hash_words, mix, shielded, word_spans
 
 BITS = 18
 RUN_LENGTHS = (3, 4, 5)
@@ -138,3 +138,9 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
         return [pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
 
     return add_columns(docs, [StructField("score", DoubleType()), StructField("predicted", IntegerType())], compute, text_col)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, *, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The documents that the model does not reject, with their columns as they are."""
+    return shielded(docs, ("score", "predicted"), lambda rows: (
+        score_quality(rows, model, threshold=threshold, text_col=text_col).where("predicted = 1").select(*rows.columns)))

@@ -4,10 +4,14 @@ A byte goes if it lies in a string of `length` bytes that also starts in a
 document with a smaller id. To bring equal strings together without comparing
 all documents, every string is filed under its smallest hashed run of 16 bytes:
 equal strings have equal ones. Neighbouring strings mostly share it, so they
-travel as one piece of text. Pieces whose run occurs in one document only are
-dropped first. The others meet by run, where a run-length compressed
+are handled as one piece of text.
+
+First only numbers meet: for each run, the checksums of its pieces and the first
+document of each. A piece that an earlier document has too goes as a whole. Of
+runs that different pieces share, one copy of each piece is sent on, and a run-length compressed
 Burrows-Wheeler index over them tells for each string the first document that
-has it.
+has it. Runs with very many different pieces, such as a footer below changing
+text, are dealt out by string instead, so that no task holds all of them.
 """
 
 from __future__ import annotations
@@ -22,26 +26,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.batches import chunks, flat_utf8, mix
-from souk.llm.mapped import write_mapped
+from souk.llm.mapped import MappedTable, write_mapped
+from souk.llm.packed import Arrays, exchange
 from souk.llm.run_index import RunIndex
 from souk.llm.stored import stored
 
 RUN = 16
 INDEX_BYTES = 2 << 20
-PIECES = 1 << 16  # put together at a time
+RANGE_BYTES = 8 << 20  # text whose runs one range of the first exchange holds
+HOT_PIECES = 50_000  # different pieces of a run that one task may hold
+WHOLE, INDEXED, HOT = range(3)  # a run has one piece, several, or very many
+FACTOR = 0x9E3779B97F4A7C15
 PIECE = "run long, doc long, text_key long, start long, stop long, piece binary"
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Run, text number, start and end of each stretch of text whose strings have the same smallest run."""
-    none = np.zeros(0, np.int64)
-    if len(data) < length:
-        return none, none, none, none
-    rolled, factor = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15
-    for width in (1, 2, 4, 8):  # runs of 2, 4, 8 and 16 bytes
+def rolling_runs(data: np.ndarray) -> np.ndarray:
+    """A number for each run of 16 bytes."""
+    rolled, factor = data.astype(np.uint64) + np.uint64(1), FACTOR
+    for width in (1, 2, 4, 8):
         rolled = rolled[:-width] * np.uint64(factor) + rolled[width:]
         factor = factor * factor % (1 << 64)
-    least, width, wanted = mix(rolled), 1, length - RUN + 1
+    return mix(rolled)
+
+
+def checksums(runs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for the text of each stretch, made from the runs of 16 bytes that cover it; stretches are at least as long."""
+    out, last = mix((ends - starts).astype(np.uint64)), ends - RUN
+    left, at = np.arange(len(starts)), starts
+    while len(left):
+        out[left] = mix(out[left] * np.uint64(FACTOR) + runs[np.minimum(at, last[left])])
+        more = at < last[left]
+        left, at = left[more], at[more] + RUN
+    return out
+
+
+def pieces(runs: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Run, text number, start and end of each stretch of text whose strings have the same smallest run."""
+    least, width, wanted = runs, 1, length - RUN + 1
     while width < wanted:
         step = min(width, wanted - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -50,77 +71,127 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     fresh = np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])) & whole
     starts = np.flatnonzero(fresh)
     ends = np.flatnonzero(np.append(fresh[1:] | ~whole[1:], True) & whole)  # the next string opens another piece, or is none
-    return least[starts].view(np.int64), owner[starts], starts, ends + length
+    return least[starts], owner[starts], starts, ends + length
 
 
 def _numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 
 
-def shared_runs(docs: DataFrame, length: int) -> DataFrame:
-    """(run, 1.0) for smallest runs that occur in more than one document."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                run, owner, _, _ = pieces(*flat_utf8(part.column("text")), length)
-                order = np.lexsort((owner, run))
-                run, owner = run[order], owner[order]
-                new = np.append(True, run[1:] != run[:-1])[:len(run)]
-                several = np.zeros(len(run), np.int32)
-                several[1:] = ~new[1:] & (owner[1:] != owner[:-1])
-                heads = np.flatnonzero(new)
-                times = 1 + np.maximum.reduceat(several, heads) if len(heads) else several
-                yield pa.RecordBatch.from_arrays([pa.array(run[heads]), pa.array(times.astype(np.int32))], names=["run", "n"])
+def _heads(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted columns differs from the one before it."""
+    changed = np.ones(len(keys[0]), bool)
+    changed[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return changed
+
+
+def shared_pieces(docs: DataFrame, length: int, hot_pieces: int) -> MappedTable:
+    """(key, first, kind) of the pieces whose run occurs in several documents: the first document of each and how to treat it.
+
+    The key of a run with more than `hot_pieces` pieces is the run itself.
+    """
+    def produce(batch: pa.RecordBatch) -> Iterator[Arrays]:
+        for part in chunks(batch, "text"):
+            data, offsets = flat_utf8(part.column("text"))
+            if len(data) >= length:
+                runs = rolling_runs(data)
+                run, owner, starts, ends = pieces(runs, offsets, length)
+                yield run, checksums(runs, starts, ends) >> np.uint64(16), _numbers(part, "doc")[owner], np.zeros(len(run), np.uint8)
+
+    def first_of_each(rows: Arrays) -> Arrays:
+        """One row per run and piece. Rows of hot runs shrink to a mark."""
+        run, text, doc, several = rows
+        order = np.lexsort((doc, text, run))
+        run, text, doc, several = (column[order] for column in (run, text, doc, several))
+        new = np.flatnonzero(_heads(run, text))
+        if len(new) == 0:
+            return run, text, doc, several
+        last = np.append(new[1:], len(run)) - 1
+        several = np.maximum(np.maximum.reduceat(several, new), doc[last] != doc[new])  # the piece itself occurs in several documents
+        run, text, doc = run[new], text[new], doc[new]
+        heads = np.flatnonzero(_heads(run))
+        kinds = np.diff(np.append(heads, len(run)))
+        hot = (kinds > hot_pieces) | (np.maximum.reduceat(several, heads) == HOT)
+        several[heads[hot]] = HOT
+        kept = ~np.repeat(hot, kinds)
+        kept[heads] = True
+        return run[kept], text[kept], doc[kept], several[kept].astype(np.uint8)
+
+    def finish(rows: Arrays) -> pa.RecordBatch:
+        run, text, doc, several = rows
+        heads = np.flatnonzero(_heads(run))
+        times = np.diff(np.append(heads, len(run)))
+        if len(run):
+            shared = np.maximum.reduceat(several, heads) | (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads))
+            kept = np.repeat(shared > 0, times)
+        else:
+            kept = np.zeros(0, bool)
+        kind = np.where(several == HOT, HOT, np.where(np.repeat(times, times) > 1, INDEXED, WHOLE)).astype(np.int8)
+        key = np.where(kind == HOT, run, piece_keys(run, text))
+        return pa.RecordBatch.from_arrays([pa.array(key[kept].view(np.int64)), pa.array(doc[kept]), pa.array(kind[kept])], names=["key", "first", "kind"])
+
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    found = exchange(docs.select("doc", "text"), produce, [np.uint64, np.uint64, np.int64, np.uint8], first_of_each, finish,
+                     "key long, first long, kind byte", -(-size // RANGE_BYTES) or 1)
+    return write_mapped(stored(found))
+
+
+def piece_keys(run: np.ndarray, text: np.ndarray) -> np.ndarray:
+    return mix(run * np.uint64(FACTOR) + text)
 
-    return (docs.select("text").mapInArrow(count, "run long, n int").groupBy("run").agg(F.sum("n").alias("n"))
-            .where("n > 1").select("run", F.lit(1.0).alias("shared")))
 
+def _binary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    lengths = ends - starts
+    edges = np.append(0, np.cumsum(lengths))
+    letters = data[np.arange(edges[-1]) + np.repeat(starts - edges[:-1], lengths)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(letters)])
 
-def earlier_spans(docs: DataFrame, length: int) -> DataFrame:
+
+def earlier_spans(docs: DataFrame, length: int, hot_pieces: int) -> DataFrame:
     """(doc, text_key, start, stop): bytes of (doc, text_key, text) that a document with a smaller id has too."""
-    shared = write_mapped(stored(shared_runs(docs, length)))
+    shared = shared_pieces(docs, length, hot_pieces)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
                 data, offsets = flat_utf8(part.column("text"))
-                run, owner, starts, ends = pieces(data, offsets, length)
-                kept = np.flatnonzero(shared.get(run, 0.0) > 0)
+                if len(data) < length:
+                    continue
+                runs = rolling_runs(data)
+                run, owner, starts, ends = pieces(runs, offsets, length)
                 doc, key = _numbers(part, "doc"), _numbers(part, "text_key")
-                for i in np.split(kept, range(PIECES, len(kept), PIECES)):
-                    own, lengths = owner[i], ends[i] - starts[i]
-                    edges = np.append(0, np.cumsum(lengths))
-                    letters = data[np.arange(edges[-1]) + np.repeat(starts[i] - edges[:-1], lengths)]
-                    piece = pa.Array.from_buffers(pa.binary(), len(i), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(letters)])
-                    # a piece that an earlier document of this batch has needs no further search
-                    same = piece.dictionary_encode().indices.to_numpy()
-                    first = np.full(len(i), np.iinfo(np.int64).max)
-                    np.minimum.at(first, same, doc[own])
-                    known, at = first[same] < doc[own], offsets[own]
-                    columns = (np.where(known, key[own] ^ starts[i], run[i]), doc[own], key[own], starts[i] - at, ends[i] - at)
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pc.if_else(pa.array(known), pa.scalar(None, pa.binary()), piece)],
-                                                     names=["run", "doc", "text_key", "start", "stop", "piece"])
+
+                def rows(run: np.ndarray, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: pa.Array | None) -> pa.RecordBatch:
+                    columns = (run.view(np.int64), doc[owner], key[owner], starts - offsets[owner], ends - offsets[owner])
+                    return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(run), pa.binary()) if text is None else text],
+                                                      names=["run", "doc", "text_key", "start", "stop", "piece"])
+
+                at, (first, kind) = shared.find(piece_keys(run, checksums(runs, starts, ends) >> np.uint64(16)).view(np.int64))
+                gone = np.sort(at[first < doc[owner[at]]])  # an earlier document has all of these pieces
+                if len(gone):
+                    fresh = np.append(True, (owner[gone[1:]] != owner[gone[:-1]]) | (starts[gone[1:]] > ends[gone[:-1]]))
+                    opens, closes = gone[fresh], gone[np.append(fresh[1:], True)]
+                    yield rows(run[opens], owner[opens], starts[opens], ends[closes], None)
+                own = at[(first == doc[owner[at]]) & (kind == INDEXED)]
+                yield rows(run[own], owner[own], starts[own], ends[own], _binary(data, starts[own], ends[own]))
+                hot = shared.find(run.view(np.int64))[0]
+                strings = ends[hot] - starts[hot] - length + 1
+                begins = np.repeat(starts[hot] - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+                if len(begins):
+                    yield rows(checksums(runs, begins, begins + length), np.repeat(owner[hot], strings), begins, begins + length,
+                               _binary(data, begins, begins + length))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(rows: pa.Table) -> pa.RecordBatch:
-            run, doc, key, start = (rows.column(c).to_numpy() for c in ("run", "doc", "text_key", "start"))
+            doc, key, start = (rows.column(c).to_numpy() for c in ("doc", "text_key", "start"))
             coded = rows.column("piece").combine_chunks().dictionary_encode()
             texts, text = coded.dictionary.to_pylist(), coded.indices.to_numpy()
             first = np.full(len(texts), np.iinfo(np.int64).max)
             np.minimum.at(first, text, doc)
-            run_of = np.empty(len(texts), np.int64)
-            run_of[text] = run
-            # where all pieces of a run are equal, their first owner has every string; the rest goes through the index
-            _, group, kinds = np.unique(run_of, return_inverse=True, return_counts=True)
-            mixed = np.flatnonzero(kinds[group] > 1)
+            patterns = [t.replace(b"\0", b"\xff") for t in texts]  # UTF-8 has no such byte
             strings = np.array([len(t) for t in texts], np.int64) - length + 1
+            owners = np.concatenate([found[:n] for found, n in zip(RunIndex(patterns, first, length).stream(patterns), strings)])
             offsets = np.cumsum(strings) - strings
-            owners = np.repeat(first, strings)
-            if len(mixed):
-                patterns = [texts[i].replace(b"\0", b"\xff") for i in mixed]  # UTF-8 has no such byte
-                found = RunIndex(patterns, first[mixed], length).stream(patterns)
-                for i, its_owners in zip(mixed.tolist(), found):
-                    owners[offsets[i]:offsets[i] + strings[i]] = its_owners[:strings[i]]
             # every string of every row, and the stretches of those that an earlier document has
             sizes = strings[text]
             begins = np.cumsum(sizes) - sizes
@@ -158,36 +229,43 @@ def earlier_spans(docs: DataFrame, length: int) -> DataFrame:
             .mapInArrow(search, "doc long, text_key long, start long, stop long"))
 
 
-def remove_repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, *, length: int = 50, hot_pieces: int = HOT_PIECES, id_col: str = "doc_id",
+                             text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) per document; kept is the text that is left, as bytes.
 
     All strings are judged on the texts as given. Null texts are empty. Rows with
-    equal ids do not affect each other, and rows without an id stay whole.
+    equal ids do not affect each other, and rows without an id stay whole. One task
+    needs some thirty times the size of the longest text in memory. Other columns are not returned.
+    `hot_pieces` bounds what one task holds of a run; it changes no result.
     """
     if length < RUN:
         raise ValueError(f"passages are at least {RUN} bytes long")
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    spans = (earlier_spans(keyed.where("doc is not null"), length).groupBy("doc", "text_key")
-             .agg(F.collect_set(F.array("start", "stop")).alias("spans")))
+    found = earlier_spans(keyed.where("doc is not null"), length, hot_pieces)
+    spans = write_mapped(stored(found.select(F.xxhash64("doc", "text_key").alias("key"), "start", "stop")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text, found in zip(*[batch.column(c) for c in ("doc", "text", "spans")]):
-                data, merged = text.as_py().encode(), []
-                for start, stop in sorted(found.as_py() or []):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(stop, merged[-1][1])
-                    else:
-                        merged.append([start, stop])
-                edges = [0, *[edge for span in merged for edge in span], len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc.as_py(), len(data), len(data) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept))
-            columns = list(zip(*rows)) or [[]] * 6
-            types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],
-                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    return (keyed.join(spans, ["doc", "text_key"], "left").select("doc", "text", "spans")
+            for part in chunks(batch, "text"):
+                data, offsets = flat_utf8(part.column("text"))
+                owner, (start, stop) = spans.find(_numbers(part, "key"))
+                edges = np.zeros(len(data) + 1, np.int32)
+                np.add.at(edges, start + offsets[owner], 1)
+                np.add.at(edges, stop + offsets[owner], -1)
+                gone = np.cumsum(edges[:-1]) > 0
+                opens = gone.copy()
+                opens[1:] &= ~gone[:-1]
+                heads = offsets[:-1][offsets[1:] > offsets[:-1]]
+                opens[heads] = gone[heads]
+                removed, n_spans = (np.diff(np.append(0, np.cumsum(marks))[offsets]) for marks in (gone, opens))
+                left = data[~gone].tobytes()
+                ends = (offsets - np.append(0, np.cumsum(gone))[offsets]).tolist()
+                kept = [left[a:b] for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(n_spans),
+                     pa.array([hashlib.sha256(text).hexdigest() for text in kept], pa.string()), pa.array(kept, pa.binary())],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+    return (keyed.select("doc", F.xxhash64("doc", "text_key").alias("key"), "text")
             .mapInArrow(apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

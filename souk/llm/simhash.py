@@ -30,11 +30,13 @@ from pyspark.sql.types import LongType, StructField
 
 from souk.llm.batches import add_columns
 from souk.llm.components import connected_components
+from souk.llm.mapped import write_mapped
 from souk.llm.stored import stored
 
 MAX_DISTANCE = 3
 GOLAY = 0b101011100011  # generator polynomial of the (23, 12) code
 SHINGLES_AT_ONCE = 100_000
+FATE = "_souk_fate"
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -165,6 +167,23 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
             .mapInArrow(linked, "a long, b long").distinct())
 
 
+def _fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, text_key, print) per row."""
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        values = [fingerprint(text.as_py(), shingle) for text in texts]
+        return [pa.array(_signed(np.array(values, np.uint64)))]
+
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    return stored(add_columns(rows, [StructField("print", LongType())], compute).select("id", "text_key", "print"))
+
+
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """(print, root) per fingerprint; linked ones have the same root."""
+    distinct = prints.select("print").distinct()
+    roots = stored(connected_components(fingerprint_links(distinct, distance)))
+    return distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = MAX_DISTANCE, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) per row: the smallest id it is linked to, itself included.
@@ -173,28 +192,40 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = MAX_DI
     fingerprint zero and are linked like others. Rows with equal ids are
     separate documents; an empty table gives an empty result.
     """
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        values = [fingerprint(text.as_py(), shingle) for text in texts]
-        return [pa.array(_signed(np.array(values, np.uint64)))]
-
-    prints = stored(add_columns(docs.select(id_col, text_col), [StructField("_print", LongType())], compute, text_col)
-                      .select(id_col, "_print"))
-    first = prints.groupBy("_print").agg(F.min(id_col).alias("_first"))
-    roots = stored(connected_components(fingerprint_links(first.select("_print"))))
-    groups = first.join(roots, first._print == roots.node, "left").select("_print", "_first", F.coalesce("root", "_print").alias("_root"))
-    smallest = groups.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    named = groups.join(smallest, "_root").select("_print", "component_id")
-    return prints.join(named, "_print").select(
-        id_col, F.lpad(F.lower(F.hex("_print")), 16, "0").alias("fingerprint"), "component_id")
+    prints = _fingerprints(docs, shingle, id_col, text_col)
+    groups = prints.groupBy("print").agg(F.min("id").alias("first")).join(_groups(prints, distance), "print")
+    smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = groups.join(smallest, "root").select("print", "component_id")
+    return prints.join(named, "print").select(
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, *, shingle: int = 3, distance: int = MAX_DISTANCE, id_col: str = "doc_id") -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id.
+def keep_one_of_each(docs: DataFrame, *, shingle: int = 3, distance: int = MAX_DISTANCE, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """One document of each group of near-duplicates: the one with the smallest id; columns stay as they are.
 
-    Of several rows with that id one stays. Documents without an id stay too.
+    Rows with equal ids but unlike texts are separate documents. Of rows with equal
+    ids and texts one stays. Documents without an id all stay.
     """
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), shingle=shingle, distance=distance, id_col=id_col)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    left = docs.join(gone, id_col, "left_anti").select(*docs.columns)
-    named, unnamed = left.where(F.col(id_col).isNotNull()), left.where(F.col(id_col).isNull())
-    return named.dropDuplicates([id_col]).unionAll(unnamed)
+    prints = _fingerprints(docs.where(F.col(id_col).isNotNull()), shingle, id_col, text_col)
+    rows = prints.groupBy("id", "text_key", "print").agg(F.count(F.lit(1)).alias("times"))
+    first = rows.groupBy("print").agg(F.min(F.struct("id", "text_key")).alias("first")).join(_groups(prints, distance), "print")
+    stays = first.groupBy("root").agg(F.min("first").alias("stays"))
+    # what is to be done with a row: 1 it goes, 2 one of several equal ones stays
+    fate = F.when(F.struct("id", "text_key") != F.col("stays"), 1).when(F.col("times") > 1, 2)
+    fates = stored(rows.join(first.join(stays, "root").select("print", "stays"), "print")
+                   .select(F.xxhash64("id", "text_key").alias("key"), fate.cast("byte").alias("fate")).where("fate is not null"))
+    table, repeated = write_mapped(fates), not fates.where("fate = 2").isEmpty()
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = table.get(batch.column(batch.num_columns - 1).to_numpy(), 0).astype(np.int64)
+            yield batch.set_column(batch.num_columns - 1, FATE, pa.array(own))
+
+    known = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.xxhash64(text_col))).otherwise(0)
+    keyed = docs.withColumn(FATE, known)
+    decided = keyed.mapInArrow(decide, keyed.schema).where(F.col(id_col).isNull() | (F.col(FATE) != 1))
+    if repeated:
+        equal = F.col(id_col).isNotNull() & (F.col(FATE) == 2)
+        decided = decided.where(~equal).unionAll(decided.where(equal).dropDuplicates([id_col, text_col]))
+    return decided.select(*docs.columns)

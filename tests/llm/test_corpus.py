@@ -49,7 +49,8 @@ def test_run_index_finds_first_owner():
                 assert found[i] == min(holders, default=-1)
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("hot_pieces", [50_000, 1])
+def test_repeated_passages_match_brute_force(docs, rows, hot_pieces):
     known = [(i, (t or "").encode()) for i, t, *_ in rows]
     first = {}
     for i, text in sorted((r for r in known if r[0] is not None)):
@@ -63,7 +64,7 @@ def test_repeated_passages_match_brute_force(docs, rows):
                 gone[at:at + 50] = b"\1" * 50
         kept = bytes(b for b, g in zip(text, gone) if not g)
         expected.append((str(i), len(text), len(text) - len(kept), sum(map(bool, bytes(gone).split(b"\0"))), hashlib.sha256(kept).hexdigest()))
-    found = repeated_passages.remove_repeated_passages(docs).drop("kept").collect()
+    found = repeated_passages.remove_repeated_passages(docs, hot_pieces=hot_pieces).drop("kept").collect()
     assert sorted((str(r[0]), *r[1:]) for r in found) == sorted(expected)
 
 
@@ -155,6 +156,14 @@ def test_languages(spark):
     assert set(found[12].languages) == {"ka", "sch"}
 
 
+def test_a_single_letter_has_a_language_and_a_number_sign_has_none(spark):
+    learned = spark.createDataFrame([("the sea and the shore", "en"), ("das Meer und der Strand", "de")], "text string, lang string")
+    texts = ["I. 1", "12a", "Q 2024", "\u00bd", "12 34", "", None, "\u00e9"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = languages.identify_languages(docs, languages.fit_languages(learned)).orderBy("doc_id").collect()
+    assert [r.lang_pred != "und" for r in found] == [True, True, True, False, False, False, False, True]
+
+
 def test_third_language_is_found_behind_a_close_relative():
     # made-up languages; the first two are nearly the same
     texts = ["kalo miru tane " * 50 + "velu", "kalo miru tane " * 50 + "vela", "schrupf zwock brumpt " * 50]
@@ -201,6 +210,20 @@ def test_secrets(spark):
     assert secrets.redact_secrets(docs).where("doc_id = 1").first().text == 'x [removed]" [removed] [removed] token: ab'
 
 
+@pytest.mark.parametrize("letters, length", [("abcdefghijklmnopqrstuvwxyz0123456789", 10), ("abcdefghijklmnopqrstuvwxyz", 14)])
+def test_bare_credentials_of_a_learned_format(spark, letters, length):
+    rng = random.Random(8)  # made-up credentials
+    words = [word.lower() for word in re.findall(r"[A-Za-z]{3,}", " ".join(m.__doc__ for m in (secrets, simhash, quality, languages, decontamination, mixing)))]
+    plain = [" ".join(rng.choices(words, k=80)) for _ in range(100)]
+    keys = ["".join(rng.choices(letters, k=length)) for _ in range(240)]
+    texts = [*plain, *[f"password={key}" for key in keys[:200]], *[f"see {key} there" for key in keys[200:]]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.scan_secrets(docs).collect()}
+    assert not any(found[i] for i in range(100))
+    assert all(found[i] == f"assign:0:{9 + length}" for i in range(100, 300))
+    assert sum(found[i] == f"format:4:{4 + length}" for i in range(300, 340)) >= 36
+
+
 def test_license_templates(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "the apache licence", "CC-BY", "Released under the terms of the MIT License", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
