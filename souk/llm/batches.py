@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
 
 # ASCII letters A-Z lowered, every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -26,6 +27,13 @@ NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
 
+def limit_batches(df: DataFrame) -> None:
+    """Let the session send texts to Python workers in batches of a few megabytes, so that neither side holds many long ones."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(conf.get(name).rstrip("b")) > BATCH_BYTES:
+        conf.set(name, f"{BATCH_BYTES}b")
+
+
 def flat_utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offset of each text (n + 1 values). Null is empty."""
     texts = texts.cast(pa.large_string())
@@ -60,6 +68,7 @@ def add_columns(df: DataFrame, fields: Sequence[StructField],
     names = [f.name for f in fields]
     if text_col.lower() in {n.lower() for n in names}:
         raise ValueError(f"{text_col} is the input; append under another name")
+    limit_batches(df)
     kept = df.drop(*names)
     schema = StructType([*kept.schema.fields, *fields])
 

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HELD_ROWS = 2_000_000
+from souk.llm.batches import limit_batches
+
+HELD_ROWS = 500_000
 Arrays = tuple[np.ndarray, ...]
 
 
@@ -37,6 +39,7 @@ def exchange(df: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[Arrays]
     The first array of `produce` holds the keys, evenly spread uint64 numbers. `combine` merges rows
     that may be merged early; it is called before rows are sent and whenever many have arrived.
     """
+    limit_batches(df)
     names = ["range", *[f"c{i}" for i in range(len(kinds))]]
 
     def send(held: list[Arrays]) -> pa.RecordBatch:

@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a string of `length` bytes that also starts in a
 document with a smaller id. To bring equal strings together without comparing
-all documents, every string is filed under its smallest hashed run of 16 bytes:
+all documents, every string is filed under its smallest hashed run of 24 bytes:
 equal strings have equal ones. Neighbouring strings mostly share it, so they
 are handled as one piece of text.
 
@@ -31,8 +31,8 @@ from souk.llm.packed import Arrays, exchange
 from souk.llm.run_index import RunIndex
 from souk.llm.stored import stored
 
-RUN = 16
-INDEX_BYTES = 2 << 20
+RUN = 24
+INDEX_BYTES = 1 << 20
 RANGE_BYTES = 8 << 20  # text whose runs one range of the first exchange holds
 HOT_PIECES = 50_000  # different pieces of a run that one task may hold
 WHOLE, INDEXED, HOT = range(3)  # a run has one piece, several, or very many
@@ -41,16 +41,17 @@ PIECE = "run long, doc long, text_key long, start long, stop long, piece binary"
 
 
 def rolling_runs(data: np.ndarray) -> np.ndarray:
-    """A number for each run of 16 bytes."""
-    rolled, factor = data.astype(np.uint64) + np.uint64(1), FACTOR
-    for width in (1, 2, 4, 8):
-        rolled = rolled[:-width] * np.uint64(factor) + rolled[width:]
+    """A number for each run of 24 bytes."""
+    eight, factor = data.astype(np.uint64) + np.uint64(1), FACTOR
+    for width in (1, 2, 4):
+        eight = eight[:-width] * np.uint64(factor) + eight[width:]
         factor = factor * factor % (1 << 64)
-    return mix(rolled)
+    sixteen = eight[:-8] * np.uint64(factor) + eight[8:]
+    return mix(sixteen[:-8] * np.uint64(factor) + eight[16:])
 
 
 def checksums(runs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A number for the text of each stretch, made from the runs of 16 bytes that cover it; stretches are at least as long."""
+    """A number for the text of each stretch, made from the runs of 24 bytes that cover it; stretches are at least as long."""
     out, last = mix((ends - starts).astype(np.uint64)), ends - RUN
     left, at = np.arange(len(starts)), starts
     while len(left):

@@ -215,6 +215,8 @@ def test_bare_credentials_of_a_learned_format(spark, letters, length):
     rng = random.Random(8)  # made-up credentials
     words = [word.lower() for word in re.findall(r"[A-Za-z]{3,}", " ".join(m.__doc__ for m in (secrets, simhash, quality, languages, decontamination, mixing)))]
     plain = [" ".join(rng.choices(words, k=80)) for _ in range(100)]
+    plain[:10] = [text.upper() for text in plain[:10]]
+    plain[10:20] = [text.title() for text in plain[10:20]]
     keys = ["".join(rng.choices(letters, k=length)) for _ in range(240)]
     texts = [*plain, *[f"password={key}" for key in keys[:200]], *[f"see {key} there" for key in keys[200:]]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
