@@ -7,6 +7,7 @@ arrays, so that words of many documents are found and hashed at once.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -34,6 +35,20 @@ def limit_batches(df: DataFrame) -> None:
         conf.set(name, f"{BATCH_BYTES}b")
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """`run` for mapInArrow, after which the worker gives freed memory back: it stays alive between tasks, beside others."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # C libraries without it do so by themselves
+            if trim:
+                trim(0)
+
+    return whole
+
+
 def flat_utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offset of each text (n + 1 values). Null is empty."""
     texts = texts.cast(pa.large_string())
@@ -78,7 +93,7 @@ def add_columns(df: DataFrame, fields: Sequence[StructField],
                 arrays = compute(part.column(text_col))
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=schema.names)
 
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(tidy(run), schema)
 
 
 def shielded(docs: DataFrame, names: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
