@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from souk.llm.batches import add_columns, chunks, flat_utf8, hash_words, mix, shielded, word_spans
+from souk.llm.batches import add_columns, chunks, flat_utf8, hash_words, mix, shielded, tidy, word_spans
 from souk.llm.mapped import MappedTable, write_mapped
 from souk.llm.stored import stored
 
@@ -199,7 +199,7 @@ class Benchmark:
                         yield pa.RecordBatch.from_pydict({"item": [str(item.as_py())], "start": [start], "n": [len(piece)],
                                                           "text": [b" ".join(piece).decode()]})
 
-        pieces = stored(items.select("item_id", "text").mapInArrow(cut, "item string, start long, n long, text string"))
+        pieces = stored(items.select("item_id", "text").mapInArrow(tidy(cut), "item string, start long, n long, text string"))
         total, sizes = pieces.agg(F.coalesce(F.sum("n"), F.lit(0)), F.collect_set(F.least("n", F.lit(window)))).first()
         self.parts, self.sizes = max(1, -(-total // part_words)), sorted(sizes)
         self.pieces = pieces.withColumn("part", F.pmod(F.xxhash64("item", "start"), F.lit(self.parts)))
@@ -218,7 +218,7 @@ class Benchmark:
                     own = lengths[owner] == size
                     yield pa.RecordBatch.from_arrays([pa.array(key[own]), pa.array(part[owner[own]])], names=["key", "part"])
 
-        held = (self.pieces.select("text", "part").mapInArrow(windows, "key long, part long").groupBy("key")
+        held = (self.pieces.select("text", "part").mapInArrow(tidy(windows), "key long, part long").groupBy("key")
                 .agg(F.collect_set("part").alias("parts")).select("key", F.posexplode("parts").alias("place", "part")))
         return write_mapped(stored(held.select(F.col("key").bitwiseXOR(F.col("place").cast("long")), F.col("part").cast("double"))))
 
@@ -282,14 +282,14 @@ def _find(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
     opening = F.col("part") * shares
     items = benchmark.pieces.select(F.explode(F.sequence(opening, opening + (shares - 1))).alias("cell"),
                                     F.lit(None).cast("long").alias("text_key"), "item", "text")
-    found = (texts.mapInArrow(choose, schema).unionAll(items).repartition("cell")
+    found = (texts.mapInArrow(tidy(choose), schema).unionAll(items).repartition("cell")
              .sortWithinPartitions("cell", F.col("text_key").asc_nulls_first())
-             .mapInArrow(search, "text_key long, runs array<array<long>>, items array<string>")
+             .mapInArrow(tidy(search), "text_key long, runs array<array<long>>, items array<string>")
              .groupBy("text_key").agg(F.flatten(F.collect_set("runs")).alias("runs"),
                                       F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
     return stored(found.select("text_key", "runs", F.size("items").cast("long").alias("n_items"),
                                F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
-                  .mapInArrow(join_runs, "text_key long, n_hit long, n_items long, items_sha256 string, hit_spans array<array<long>>"))
+                  .mapInArrow(tidy(join_runs), "text_key long, n_hit long, n_items long, items_sha256 string, hit_spans array<array<long>>"))
 
 
 def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame | Benchmark, *, window: int = 10, text_col: str = "text") -> DataFrame:
@@ -335,7 +335,7 @@ def _cut(marked: DataFrame, text_col: str) -> DataFrame:
                 place = part.schema.get_field_index(text_col)
                 yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
 
-    return marked.mapInArrow(cut, marked.schema)
+    return marked.mapInArrow(tidy(cut), marked.schema)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame | Benchmark, *, max_coverage: float = 0.5, window: int = 10,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
-from souk.llm.batches import LOWER, add_columns, chunks, flat_utf8
+from souk.llm.batches import LOWER, add_columns, chunks, flat_utf8, tidy
 
 BITS = 15
 # Bytes that are neither letters nor part of non-ASCII characters count as blanks.
@@ -88,7 +88,7 @@ def fit_languages(docs: DataFrame, *, lang_col: str = "lang", text_col: str = "t
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(runs), pa.string()), pa.array(runs), pa.array(found[runs])],
                                              names=["lang", "run", "n"])
 
-    rows = (docs.where(F.col(lang_col).isNotNull()).select(lang_col, text_col).mapInArrow(count, "lang string, run long, n long")
+    rows = (docs.where(F.col(lang_col).isNotNull()).select(lang_col, text_col).mapInArrow(tidy(count), "lang string, run long, n long")
             .groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow())
     names = sorted(set(rows.column("lang").to_pylist()))
     counts = np.zeros((len(names), 1 << BITS))

@@ -17,6 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.llm.batches import tidy
 from souk.session import shared_path
 
 ROWS_PER_FILE = 2_000_000
@@ -103,5 +104,5 @@ def write_mapped(table: DataFrame) -> MappedTable:
 
     files = max(1, -(-table.count() // ROWS_PER_FILE))
     key = F.col(table.columns[0])
-    rows = table.repartitionByRange(files, key).sortWithinPartitions(key).mapInArrow(write, "first long, path string").collect()
+    rows = table.repartitionByRange(files, key).sortWithinPartitions(key).mapInArrow(tidy(write), "first long, path string").collect()
     return MappedTable([(row["first"], row["path"]) for row in rows], kinds)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField
 
-from souk.llm.batches import NOT_SPACE, add_columns, flat_utf8, hash_words, mix, shielded, word_spans
+from souk.llm.batches import NOT_SPACE, add_columns, flat_utf8, hash_words, mix, shielded, tidy, word_spans
 
 BITS = 18
 RUN_LENGTHS = (3, 4, 5)
@@ -123,7 +123,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
     # one task trains on the bounded sample, and the driver gets the finished weights only
     rows = add_columns(labelled, [StructField("_ids", ArrayType(IntegerType())), StructField("_shares", ArrayType(FloatType()))],
                        compute, text_col).select(F.col(id_col).cast("string").alias("_key"), "_ids", "_shares", "_label")
-    trained = rows.repartition(1).mapInArrow(learn, "weights binary, bias double").collect()
+    trained = rows.repartition(1).mapInArrow(tidy(learn), "weights binary, bias double").collect()
     if not trained:
         return QualityModel(np.zeros(1 << BITS), 0.0)
     return QualityModel(np.frombuffer(trained[0]["weights"], np.float32), trained[0]["bias"])

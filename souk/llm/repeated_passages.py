@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.batches import chunks, flat_utf8, mix
+from souk.llm.batches import chunks, flat_utf8, mix, tidy
 from souk.llm.mapped import MappedTable, write_mapped
 from souk.llm.packed import Arrays, exchange
 from souk.llm.run_index import RunIndex
@@ -226,8 +226,8 @@ def earlier_spans(docs: DataFrame, length: int, hot_pieces: int) -> DataFrame:
         if held and (table := pa.concat_tables(held)).num_rows:
             yield spans(table)
 
-    return (docs.mapInArrow(cut, PIECE).repartition("run").sortWithinPartitions("run")
-            .mapInArrow(search, "doc long, text_key long, start long, stop long"))
+    return (docs.mapInArrow(tidy(cut), PIECE).repartition("run").sortWithinPartitions("run")
+            .mapInArrow(tidy(search), "doc long, text_key long, start long, stop long"))
 
 
 def remove_repeated_passages(docs: DataFrame, *, length: int = 50, hot_pieces: int = HOT_PIECES, id_col: str = "doc_id",
@@ -269,4 +269,4 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 50, hot_pieces: i
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return (keyed.select("doc", F.xxhash64("doc", "text_key").alias("key"), "text")
-            .mapInArrow(apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+            .mapInArrow(tidy(apply), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

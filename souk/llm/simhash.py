@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from souk.llm.batches import add_columns
+from souk.llm.batches import add_columns, tidy
 from souk.llm.components import connected_components
 from souk.llm.mapped import write_mapped
 from souk.llm.stored import stored
@@ -163,8 +163,8 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
                 held_keys, held = held_keys[cut:], held[cut:]
         yield links(held_keys, held)
 
-    return (prints.mapInArrow(keyed, "key long, print long").repartition("key").sortWithinPartitions("key")
-            .mapInArrow(linked, "a long, b long").distinct())
+    return (prints.mapInArrow(tidy(keyed), "key long, print long").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(tidy(linked), "a long, b long").distinct())
 
 
 def _fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
@@ -224,7 +224,7 @@ def keep_one_of_each(docs: DataFrame, *, shingle: int = 3, distance: int = MAX_D
 
     known = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.xxhash64(text_col))).otherwise(0)
     keyed = docs.withColumn(FATE, known)
-    decided = keyed.mapInArrow(decide, keyed.schema).where(F.col(id_col).isNull() | (F.col(FATE) != 1))
+    decided = keyed.mapInArrow(tidy(decide), keyed.schema).where(F.col(id_col).isNull() | (F.col(FATE) != 1))
     if repeated:
         equal = F.col(id_col).isNotNull() & (F.col(FATE) == 2)
         decided = decided.where(~equal).unionAll(decided.where(equal).dropDuplicates([id_col, text_col]))
