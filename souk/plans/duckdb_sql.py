@@ -368,6 +368,19 @@ LEFT JOIN (SELECT seller_id, avg(review_score) AS avg_review_score FROM review G
   USING (seller_id)
 """
 
+SELLER_HISTORY_AT_PURCHASE = CLEAN + """
+, sold AS (SELECT DISTINCT order_id, seller_id, order_purchase_timestamp AS t, order_delivered_customer_date AS d, order_status FROM fact),
+reviewed AS (SELECT s.seller_id, s.t, r.review_creation_date AS c, r.review_score FROM sold s JOIN rev_ok r USING (order_id))
+SELECT order_id, seller_id, t AS order_purchase_timestamp,
+       (SELECT count(*) FROM sold o WHERE o.seller_id = s.seller_id AND o.t < s.t
+          AND (o.d > s.t OR (o.d IS NULL AND o.order_status IN ('created', 'approved', 'invoiced', 'processing', 'shipped')))) AS orders_under_way,
+       CAST(coalesce((SELECT sum(f.price) FROM fact f WHERE f.seller_id = s.seller_id AND f.order_purchase_timestamp < s.t
+                        AND f.order_purchase_timestamp >= s.t - INTERVAL 28 DAY), 0) AS DECIMAL(20,2)) AS revenue_28_days,
+       CAST((SELECT arg_max(r.review_score, (r.c, -r.review_score)) FROM reviewed r
+             WHERE r.seller_id = s.seller_id AND r.t < s.t AND r.c < s.t) AS SMALLINT) AS last_review_score
+FROM sold s
+"""
+
 LATE_RATE_BY_ROUTE = CLEAN + """
 SELECT seller_state, customer_state, count(*) AS orders, sum(is_late) AS late_orders,
        sum(is_late) / count(*) AS late_share, avg(seller_customer_distance_km) AS avg_distance_km
