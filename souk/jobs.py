@@ -176,6 +176,13 @@ def executive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                                        ft.ml_delivery_delay_features, ft.ml_review_features)
 
 
+def seller_history_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each seller when an order came in."""
+    from souk.plans import seller_history
+    warehouse = _wh(spark, data_dir)
+    return seller_history.seller_history_at_purchase(warehouse.fact_orders, warehouse.sources["order_reviews"])
+
+
 def late_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_rate_by_route(_ft(spark, data_dir).ml_delivery_delay_features)
 
@@ -506,6 +513,15 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/predictions")
 
 
+def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of the event table read as a stream; a rerun resumes from the checkpoint."""
+    from souk.streaming import visits
+    base = output_dir(spark, data_dir, "visits")
+    query = visits.start_visit_stream(visits.event_stream(spark, f"{data_dir}/events.parquet"), f"{base}/versions", f"{base}/checkpoint")
+    query.awaitTermination()
+    return visits.latest_visits(spark, f"{base}/versions")
+
+
 def monitor_delivery_delay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import modeling, monitoring
     from souk.session import snapshot
@@ -547,6 +563,21 @@ def catalog_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.drop("text_chunk")
 
 
+def catalog_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well catalog search finds the tables that questions need, by counted words and by learned vectors."""
+    from souk.plans import adhoc_sql, catalog, text_vectors
+    requests, cat = read_table(spark, data_dir, "sql_requests"), _catalog(spark, data_dir)
+    screened = requests.join(adhoc_sql.screen_sql(requests).where("accepted").select("query_id", "safe_sql"), "query_id")
+    texts = cat.select("text_chunk").unionAll(requests.where(F.col("question").isNotNull()).select("question"))
+    vectors = text_vectors.learn_word_vectors(texts, "text_chunk")
+    place = output_dir(spark, data_dir, "text_vectors", uuid.uuid4().hex)
+    vectors.write.parquet(f"{place}/words")
+    vectors = spark.read.parquet(f"{place}/words")
+    (cat.join(text_vectors.embed_texts(cat, vectors, "table_name", "text_chunk"), "table_name", "left")
+     .select("table_name", "embedding", "text_chunk", "schema", "description", "columns").write.parquet(f"{place}/tables"))
+    return text_vectors.search_quality(screened, cat, catalog.catalog_top_k(requests, cat), spark.read.parquet(f"{place}/tables"), vectors)
+
+
 def retrieval_context(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import catalog
     top = catalog.catalog_top_k(read_table(spark, data_dir, "sql_requests"),
