@@ -37,13 +37,13 @@ def exchange(df: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[Arrays]
     """Bring the rows of `produce` together by key and hand them to `finish`, one range of keys at a time.
 
     The first array of `produce` holds the keys, evenly spread uint64 numbers. `combine` merges rows
-    that may be merged early; it is called whenever many have arrived, so that frequent keys take no more room than rare ones.
+    that may be merged early; it is called before rows are sent and whenever many have arrived, so that frequent keys take no more room than rare ones.
     """
     limit_batches(df)
     names = ["range", *[f"c{i}" for i in range(len(kinds))]]
 
     def send(held: list[Arrays]) -> pa.RecordBatch:
-        columns = _joined(held)
+        columns = combine(_joined(held))
         order = np.argsort(columns[0])
         columns = [column[order] for column in columns]
         part = (columns[0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
