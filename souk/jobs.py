@@ -5,6 +5,7 @@ computes on its own.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from souk.plans import analytics, cleaning
 from souk.plans.features import Features
 from souk.plans.warehouse import Warehouse
-from souk.session import shared_path
+from souk.session import shared_path, snapshot
 from souk.sources.raw import RawTables, dataset_tag, read_table
 
+DRIFT_CUTOFF = dt.date(2024, 1, 1)  # purchases from this day on are compared with those before it
+
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, data_dir)
@@ -344,36 +347,36 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- drift -------------------------------------------------------------------------------
 
-def _periods(spark: SparkSession, data_dir: str):
+def _periods(spark: SparkSession, data_dir: str, cutoff: dt.date):
     from souk.plans import monitoring
     rows = _ft(spark, data_dir).delivery_with_times()
-    return monitoring, *monitoring.periods(rows)
+    return monitoring, *monitoring.periods(rows, cutoff)
 
 
-def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    monitoring, base, cur = _periods(spark, data_dir)
+def numeric_drift(spark: SparkSession, data_dir: str, cutoff: dt.date = DRIFT_CUTOFF) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir, cutoff)
     return monitoring.numeric_drift(base, cur)
 
 
-def approx_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_numeric_drift(spark: SparkSession, data_dir: str, cutoff: dt.date = DRIFT_CUTOFF) -> DataFrame:
     from souk.operators.sketches import approx_numeric_drift as approx
-    monitoring, base, cur = _periods(spark, data_dir)
+    monitoring, base, cur = _periods(spark, data_dir, cutoff)
     num, _ = monitoring.split_columns(base, cur)
     return approx(base, cur, num)
 
 
-def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    monitoring, base, cur = _periods(spark, data_dir)
+def categorical_drift(spark: SparkSession, data_dir: str, cutoff: dt.date = DRIFT_CUTOFF) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir, cutoff)
     return monitoring.categorical_drift(base, cur)
 
 
-def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    monitoring, base, cur = _periods(spark, data_dir)
+def dataset_drift(spark: SparkSession, data_dir: str, cutoff: dt.date = DRIFT_CUTOFF) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir, cutoff)
     return monitoring.dataset_drift(base, cur)
 
 
-def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    monitoring, base, cur = _periods(spark, data_dir)
+def performance_comparison(spark: SparkSession, data_dir: str, cutoff: dt.date = DRIFT_CUTOFF) -> DataFrame:
+    monitoring, base, cur = _periods(spark, data_dir, cutoff)
     return monitoring.performance_comparison(base, cur)
 
 
@@ -457,7 +460,7 @@ def score_order_risks(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_live_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far scoring requests are from the rows their model was trained on."""
     from souk.plans import live_drift, modeling, scoring
-    valid = scoring.validate_requests(_requests(spark, data_dir)).where("valid")
+    valid = snapshot(scoring.validate_requests(_requests(spark, data_dir)).where("valid"))
     return live_drift.live_request_drift(valid, modeling.training_frames(_ft(spark, data_dir)))
 
 
@@ -476,7 +479,7 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import modeling, scoring
-    checked = scoring.validate_requests(_requests(spark, data_dir)).where("valid")
+    checked = scoring.validate_requests(_requests(spark, data_dir))
     # one row per kept level of each model: collected once, split per model here
     kept = (one_hot_vocabulary(spark, data_dir).where(~F.col("dropped"))
             .select("model_name", "column_name", "level", "position").collect())
@@ -524,13 +527,44 @@ def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_delivery_delay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from souk.plans import modeling, monitoring
-    from souk.session import snapshot
     reg = ensure_champions(spark, data_dir)
     rows = modeling.training_frames(_ft(spark, data_dir))[modeling.DELIVERY_DELAY.name]
-    base, cur = modeling.score_split_with_champion(snapshot(rows), modeling.DELIVERY_DELAY, reg)
+    base, cur = modeling.score_split_with_champion(rows, modeling.DELIVERY_DELAY, reg)
     return monitoring.drift_report(base, cur)
 
 
+# --- customers and customer care ---------------------------------------------------------
+
+def delivery_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days to promise on each route so that nine in ten orders arrive in time."""
+    from souk.plans import customer_care
+    return customer_care.delivery_promises(_ft(spark, data_dir).delivery_with_times())
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that mark bad reviews."""
+    from souk.plans import customer_care
+    return customer_care.complaint_words(_wh(spark, data_dir).sources["order_reviews"])
+
+
+def risk_score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the champions' risk scores came true on the rows held out from their training."""
+    from souk.plans import customer_care, modeling
+    specs = (modeling.DELIVERY_DELAY, modeling.REVIEW_NEGATIVE)
+    reg = ensure_champions(spark, data_dir, *[spec.name for spec in specs])
+    frames = modeling.training_frames(_ft(spark, data_dir))
+    held_out = [modeling.score_split_with_champion(frames[spec.name], spec, reg)[1]
+                .select(F.lit(spec.name).alias("model_name"), "model_version", "score", "label") for spec in specs]
+    return customer_care.score_reliability(held_out[0].unionByName(held_out[1]))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who bought in the last week, four weeks and 364 days, per day and category, from stored daily summaries."""
+    from souk.plans import active_customers as active
+    wh = _wh(spark, data_dir)
+    return active.active_customers(wh.stored("daily_buyers", lambda: active.daily_buyers(wh.fact_orders, wh.dim_customer)))
+
+
 # --- catalog, retrieval and ad hoc SQL ---------------------------------------------------
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

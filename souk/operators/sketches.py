@@ -24,7 +24,10 @@ ACCURACY = 20_000
 
 def approx_numeric_drift(baseline: DataFrame, current: DataFrame, cols: Sequence[str],
                          grid: int = GRID, accuracy: int = ACCURACY) -> DataFrame:
-    """Per column: ks_statistic, wasserstein_norm and drifted, approximately."""
+    """Per column: ks_statistic, wasserstein_norm and drifted, approximately.
+
+    A column that has values in one sample only has drifted, with NULL statistics.
+    """
     if not cols:
         return baseline.sparkSession.createDataFrame(
             [], "column_name string, ks_statistic double, wasserstein_norm double, drifted boolean")
@@ -48,4 +51,4 @@ def approx_numeric_drift(baseline: DataFrame, current: DataFrame, cols: Sequence
     norm = F.when(F.col("sd") > 0, w1 / F.col("sd"))
     return summaries.select(
         "column_name", ks.alias("ks_statistic"), norm.alias("wasserstein_norm"),
-        F.coalesce(norm >= DRIFT_THRESHOLD, F.lit(False)).alias("drifted"))
+        F.coalesce(norm >= DRIFT_THRESHOLD, ks.isNull()).alias("drifted"))

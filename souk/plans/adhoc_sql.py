@@ -72,6 +72,21 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame], prefix: st
         df.createOrReplaceTempView(prefix + name)
 
 
+def distinct_names(columns: list[str]) -> list[str]:
+    """Column names that differ whatever their case: a repeated one gets the first free number from its place on."""
+    low = [name.lower() for name in columns]
+    taken = set(low)
+    names = []
+    for place, name in enumerate(columns, 1):
+        if low.count(name.lower()) > 1:
+            while f"{name}_{place}".lower() in taken:
+                place += 1
+            name = f"{name}_{place}"
+            taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def _run_one(spark: SparkSession, query_id: int, sql: str, out_path: str, row_limit: int,
              time_limit: float) -> tuple:
     escape = engine_escape(sql)
@@ -94,7 +109,7 @@ def _run_one(spark: SparkSession, query_id: int, sql: str, out_path: str, row_li
         result = spark.sql(sql)
         if not WRITTEN_LIMIT.search(sql):
             result = result.limit(row_limit)
-        names = [n if result.columns.count(n) == 1 else f"{n}_{i}" for i, n in enumerate(result.columns, 1)]
+        names = distinct_names(result.columns)
         result = result.toDF(*names)
         rows = result.select(
             F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("row_number"),

@@ -387,6 +387,28 @@ SELECT seller_state, customer_state, count(*) AS orders, sum(is_late) AS late_or
 FROM delivery GROUP BY 1, 2
 """
 
+DELIVERY_PROMISES = CLEAN + """
+, timed AS (SELECT seller_state, customer_state, is_late,
+                   (epoch_us(order_estimated_delivery_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0 AS promised,
+                   (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0 AS taken
+            FROM delivery)
+SELECT seller_state, customer_state, count(*) AS orders,
+       quantile_disc(promised, 0.5) AS promised_days, quantile_disc(taken, 0.5) AS typical_days,
+       CAST(ceil(quantile_disc(taken, 0.9)) AS INTEGER) AS suggested_days,
+       count(*) FILTER (is_late = 0) / count(*) AS on_time_share
+FROM timed GROUP BY 1, 2
+"""
+
+COMPLAINT_WORDS = CLEAN + """
+, said AS (SELECT review_score <= 2 AS negative,
+                  list_distinct(list_transform(regexp_extract_all(review_comment_message, '[\\p{L}\\p{M}]+'), lambda w: lower(w))) AS words
+           FROM rev_ok WHERE regexp_matches(review_comment_message, '[\\p{L}\\p{M}]')),
+found AS (SELECT unnest(words) AS word, negative FROM said)
+SELECT word, count(*) AS reviews, count(*) FILTER (negative) AS negative_reviews,
+       count(*) FILTER (negative) / count(*) / nullif((SELECT avg(CAST(negative AS INTEGER)) FROM said), 0) AS lift
+FROM found GROUP BY 1
+"""
+
 MONTHLY_LATE_SHARE = CLEAN + """
 SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year,
        CAST(month(order_purchase_timestamp) AS INTEGER) AS month,

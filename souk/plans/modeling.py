@@ -24,6 +24,7 @@ from souk.operators import encoding, metrics
 from souk.operators.split import balanced_class_weights, stratified_split
 from souk.plans import demand
 from souk.plans.features import Features
+from souk.session import snapshot
 
 DELIVERY_NUMERIC = ["month", "day_of_week", "is_weekend", "seller_customer_distance_km",
                     "order_price", "order_freight_value", "item_count", "order_total_payment_value",
@@ -398,17 +399,14 @@ def top_category_backtest(lagged: DataFrame, registry: Registry) -> DataFrame:
 
 
 def score_split_with_champion(rows: DataFrame, spec: ModelSpec, registry: Registry):
-    """(baseline, current): the training and test rows of the model's own
-    split, with the champion's hard `prediction` and the `label`."""
+    """(baseline, current): the training and test rows of the model's own split, each with the champion's
+    hard `prediction`, its `score` (probability of class 1), `model_version` and the `label`."""
     split = stratified_split(rows, spec.label, spec.key, TEST_FRACTION, SPLIT_SEED)
-    champ = registry.champion(spec.name)
-    if champ is None:
-        raise RuntimeError(f"no champion version of {spec.name}")
-    model = load_model(spec, champ.model_path)
-    feats = assemble(split, spec, champion_levels(champ), [spec.key, "split"])
-    scored = model.transform(feats).select(spec.key, "prediction")
-    full = split.join(scored, spec.key).withColumn("label", F.col(spec.label).cast("int")) \
-        .withColumn("prediction", F.col("prediction").cast("int"))
+    champion = Champion(registry, spec)
+    # whole rows travel through the model, so predictions need no join back to them
+    scored = champion.predict(split.withColumn("_row", F.struct(*split.columns)), ["_row"])
+    full = snapshot(scored.select("_row.*", F.col("prediction").cast("int").alias("prediction"), "score",
+                                  F.lit(champion.version).alias("model_version"), F.col(f"_row.{spec.label}").cast("int").alias("label")))
     return (full.where(F.col("split") == "train").drop("split"),
             full.where(F.col("split") == "test").drop("split"))
 

@@ -9,6 +9,7 @@ from souk.functions.columns import mean_half_up, parse_time
 from souk.operators.drift import numeric_drift
 from souk.operators.neighbours import approx_top_k, exact_top_k
 from souk.operators.ordered import prefix_totals
+from souk.operators.sketches import approx_numeric_drift
 from souk.plans.adhoc_sql import run_readonly
 from souk.plans.scoring import request_errors
 from souk.sources.raw import dataset_tag
@@ -36,10 +37,10 @@ def test_time_text_with_a_line_break_is_refused(spark):
 
 
 def test_only_a_whole_json_object_is_valid(spark):
-    bodies = ["{}", "{} trailing", "{}}", "[{}]", "{},{}", '{},"end"', " {} ", "{"]
+    bodies = ["{}", "{} trailing", "{}}", "[{}]", "{},{}", '{},"end"', " {} ", "{", '{},"end"] junk', '{},"last"] junk', '{},"end",null] junk']
     rows = spark.createDataFrame([(b,) for b in bodies], "b string")
     errors = rows.select(request_errors(F.lit("delivery_delay_classifier"), F.col("b"))).collect()
-    assert ["invalid_json" not in r[0] for r in errors] == [True, False, False, False, False, False, True, False]
+    assert ["invalid_json" not in r[0] for r in errors] == [True, False, False, False, False, False, True, False, False, False, False]
 
 
 def test_a_vanished_feature_has_drifted(spark):
@@ -48,17 +49,21 @@ def test_a_vanished_feature_has_drifted(spark):
     found = {r.column_name: r for r in numeric_drift(base, now, ["a", "b"]).collect()}
     assert found["a"].drifted and found["a"].ks_statistic is None
     assert not found["b"].drifted and found["b"].ks_statistic == 0
+    rough = {r.column_name: r for r in approx_numeric_drift(base, now, ["a", "b"]).collect()}
+    assert rough["a"].drifted and rough["a"].ks_statistic is None and not rough["b"].drifted
 
 
 def test_ad_hoc_rows_are_complete(spark, tmp_path):
     statements = [(1, "select 1 as a, null as b limit 5"), (2, "select 1 as a, 2 as a"), (3, "select 1 as a, null as b limit 5"),
-                  (4, "select id from range(500) limit 300")]
+                  (4, "select id from range(500) limit 300"), (5, "select 1 as id, 2 as ID"), (6, "select 1 as a, 2 as a, 3 as a_1")]
     asked = spark.createDataFrame([(i, sql, True) for i, sql in statements], "query_id long, safe_sql string, accepted boolean")
     status = {r.query_id: r for r in run_readonly(spark, asked, str(tmp_path), time_limit=60).collect()}
     assert {r.status for r in status.values()} == {"ok"} and status[3].answer_id == 1
     rows = spark.read.parquet(str(tmp_path))
     assert rows.where("query_id = 1").first().row_json == '{"a":1,"b":null}'
     assert rows.where("query_id = 2").first().row_json == '{"a_1":1,"a_2":2}'
+    assert rows.where("query_id = 5").first().row_json == '{"id_1":1,"ID_2":2}'
+    assert rows.where("query_id = 6").first().row_json == '{"a_2":1,"a_3":2,"a_1":3}'
     assert rows.where("query_id = 4").agg(F.count("*"), F.max("row_number")).first()[:] == (300, 300)
 
 

@@ -22,6 +22,7 @@ JOBS = [
     "confusion_matrix", "forecast_metrics", "numeric_drift", "approx_numeric_drift",
     "categorical_drift", "dataset_drift", "performance_comparison", "validate_scoring_requests",
     "aligned_request_features", "build_schema_catalog", "catalog_top_k", "retrieval_context",
+    "delivery_promises", "complaint_words", "active_customers",
     "screen_sql", "embed_catalog_chunks", "embedding_top_k", "approx_embedding_top_k",
 ]
 

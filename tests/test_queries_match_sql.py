@@ -17,7 +17,7 @@ NAMES = [
     "order_value_by_payment_methods", "best_selling_categories", "category_revenue_in_year",
     "delivery_days_by_category", "review_score_by_lateness", "category_review_scores",
     "seller_scorecard", "late_rate_by_route", "monthly_late_share", "repeat_customers_by_state",
-    "payment_type_mix", "seller_history_at_purchase",
+    "payment_type_mix", "seller_history_at_purchase", "delivery_promises", "complaint_words",
     "incomplete_feature_rows", "one_hot_vocabulary", "balanced_class_weights",
     "demand_volume_filter", "dense_weekly_demand", "demand_lag_features", "demand_time_split",
     "classification_metrics", "roc_auc", "confusion_matrix", "forecast_metrics",
