@@ -11,14 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.operators.drift import DRIFT_CUTOFF
 from souk.plans import analytics, cleaning
 from souk.plans.features import Features
 from souk.plans.warehouse import Warehouse
 from souk.session import shared_path, snapshot
 from souk.sources.raw import RawTables, dataset_tag, read_table
 
-DRIFT_CUTOFF = dt.date(2024, 1, 1)  # purchases from this day on are compared with those before it
-
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, data_dir)

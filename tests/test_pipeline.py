@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk import jobs
-from souk.plans import cleaning, demand, loading, modeling, outlook, scoring
+from souk.operators import metrics
+from souk.plans import cleaning, demand, loading, modeling, monitoring, outlook, scoring
 from souk.plans.features import Features
 from souk.plans.warehouse import Warehouse
 from souk.sources.raw import SHOP_TABLES, RAW_SCHEMAS, RawTables
@@ -184,11 +185,24 @@ def test_every_open_or_unreviewed_order_gets_a_risk(spark, sf0001, small_registr
 
 
 def test_saved_model_scores_like_the_fitted_one(spark, sf0001, small_registry):
-    ft = Features(Warehouse.from_dir(spark, sf0001))
-    rows = modeling.training_frames(ft)["delivery_delay_classifier"]
-    a = modeling.predict_with_champion(rows, modeling.DELIVERY_DELAY, small_registry, ["order_id"])
-    b = modeling.predict_with_champion(rows, modeling.DELIVERY_DELAY, small_registry, ["order_id"])
-    assert a.exceptAll(b).count() == 0
+    spec = modeling.DELIVERY_DELAY
+    rows = modeling.training_frames(Features(Warehouse.from_dir(spark, sf0001)))[spec.name]
+    _, test = modeling.score_split_with_champion(rows, spec, small_registry)
+    logged = small_registry.champion(spec.name)
+    assert metrics.roc_auc(test).first()["auc"] == pytest.approx(logged.metrics["roc_auc"])
+    assert test.count() == logged.test_rows
+
+
+def test_monitored_rows_keep_their_own_predictions(spark, sf0001, small_registry):
+    spec = modeling.DELIVERY_DELAY
+    rows = modeling.training_frames(Features(Warehouse.from_dir(spark, sf0001)))[spec.name]
+    train, test = modeling.score_split_with_champion(rows, spec, small_registry)
+    alone = {r.order_id: r.score for r in modeling.predict_with_champion(rows, spec, small_registry, ["order_id"]).collect()}
+    assert {r.order_id: r.score for r in train.unionByName(test).collect()} == alone
+    # made up: every distance of the current rows is a thousand kilometres longer
+    moved = test.withColumn("seller_customer_distance_km", F.col("seller_customer_distance_km") + 1000)
+    drifted = {r.name: r.value for r in monitoring.drift_report(train, moved).where("metric = 'drifted' and section = 'numeric_drift'").collect()}
+    assert drifted["seller_customer_distance_km"] == 1
 
 
 def test_catalog_chunks_and_context(spark, sf001):
