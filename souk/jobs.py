@@ -561,7 +561,7 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who bought in the last week, four weeks and 364 days, per day and category, from stored daily summaries."""
     from souk.plans import active_customers as active
     wh = _wh(spark, data_dir)
-    return active.active_customers(wh.stored("daily_buyers", lambda: active.daily_buyers(wh.fact_orders, wh.dim_customer)))
+    return active.active_customers(wh.stored("daily_buyers", lambda: active.daily_buyers(wh.fact_orders, wh.dim_customer)), wh.dim_date)
 
 
 # --- catalog, retrieval and ad hoc SQL ---------------------------------------------------

@@ -23,17 +23,18 @@ def daily_buyers(fact: DataFrame, customers: DataFrame) -> DataFrame:
             .groupBy("day", "customer_state", CATEGORY).agg(F.hll_sketch_agg("customer_unique_id", REGISTERS_LOG2).alias("buyers")))
 
 
-def active_customers(daily: DataFrame) -> DataFrame:
+def active_customers(daily: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Per day and category: people who bought in the 7, 28 and 364 days that end with the day.
 
-    Days run from the first to the last one with sales of any kind. Longer periods are merged from shorter
+    Days run from the first to the last `date_day` of the calendar, by default of the sales. Longer periods are merged from shorter
     ones: four weeks from four times one, 364 days from thirteen times four weeks.
     """
     sold = daily.groupBy("day", CATEGORY).agg(F.hll_union_agg("buyers").alias("buyers"))
-    first, last = sold.agg(F.min("day")).scalar(), sold.agg(F.max("day")).scalar()
-    calendar = sold.select(CATEGORY).distinct().select(F.explode(F.sequence(first, last)).alias("day"), CATEGORY)
+    days = sold.select("day") if calendar is None else calendar.select(F.col("date_day").alias("day"))
+    first, last = days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar()
+    every_day = sold.select(CATEGORY).distinct().select(F.explode(F.sequence(first, last)).alias("day"), CATEGORY)
     # every category gets a row for every day, so that a period is a fixed number of rows
-    dense = (sold.unionByName(calendar, allowMissingColumns=True).groupBy("day", CATEGORY)
+    dense = (sold.unionByName(every_day, allowMissingColumns=True).groupBy("day", CATEGORY)
              .agg(F.max("buyers").alias("buyers")).withColumn("_number", F.unix_date("day")))
 
     def merged(column: str, step: int, times: int):
