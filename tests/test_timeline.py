@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from souk import jobs
 from souk.operators.timeline import state_before
 from souk.streaming import visits
 
@@ -66,3 +67,15 @@ def test_visits_survive_late_rows_and_a_restart(spark, tmp_path):
             spark.createDataFrame(events[done:arrived], visits.EVENT_SCHEMA).coalesce(2).write.mode("append").parquet(source)
         visits.start_visit_stream(visits.event_stream(spark, source, files_per_batch=1), output, checkpoint).awaitTermination()
         assert sorted(tuple(row) for row in visits.latest_visits(spark, output).collect()) == plain_visits(events[:arrived])
+
+
+def test_visits_of_a_table_that_is_one_file_or_a_folder(spark, tmp_path):
+    events = [(1, START, 1, "view"), (2, START + dt.timedelta(minutes=5), 1, "purchase"), (3, START + dt.timedelta(hours=2), 1, "view")]
+    for name in ("file", "folder"):
+        table = tmp_path / name / "events.parquet"
+        spark.createDataFrame(events, visits.EVENT_SCHEMA).coalesce(1).write.parquet(str(table if name == "folder" else tmp_path / "written"))
+        if name == "file":
+            table.parent.mkdir()
+            table.write_bytes(next((tmp_path / "written").glob("*.parquet")).read_bytes())
+        found = jobs.stream_visit_sessions(spark, str(tmp_path / name))
+        assert sorted(tuple(row) for row in found.collect()) == plain_visits(events)
