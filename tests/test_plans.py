@@ -48,3 +48,19 @@ def test_year_filter_reaches_the_fact_scan(spark, sf0001):
 def test_report_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.orders_by_status(spark, sf0001))
     assert "ReadSchema: struct<order_id:string,order_status:string>" in plan
+
+
+def test_checks_move_keys_not_rows(spark, sf0001, tmp_path):
+    """Once the keys that break a rule are stored, no table is shuffled to find its broken rows."""
+    from souk.plans.cleaning import clean_sources
+    from souk.sources.raw import RawTables
+    plans = {}
+
+    def store(name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        rows.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    clean_sources(RawTables(spark, sf0001), store)
+    for name in ("products", "sellers", "customers", "market_orders", "order_items", "order_payments"):
+        assert "hashpartitioning" not in plans[name], name
