@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 from itertools import combinations
 
 import numpy as np
@@ -200,6 +201,21 @@ def test_word_order_counts(spark):
     assert 0.99 < (10 ** model.log_probability(runs, lambda unknown: np.zeros(len(unknown)))).sum() <= 1 + 1e-9
 
 
+def test_long_tokens_are_judged_to_their_end():
+    rng = random.Random(4)
+
+    def made_up(n):  # credentials invented for the test
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=n))
+
+    words = ["ordinary", "words", "joined", "into", "one", "long", "name"]
+    # one odd example among the others keeps the format from refusing tokens that are a little less likely than usual
+    scanner = secrets.SecretScanner({"assign": [*[made_up(40) for _ in range(200)], "+/_.=-" * 6]}, words * 50, quantile=0)
+    name = "".join(words * 7)
+    assert len(name) > secrets.LONGEST
+    assert not scanner.looks_secret(name)
+    assert scanner.looks_secret(name + made_up(400))
+
+
 def test_secrets(spark):
     # made-up credentials
     text = 'x password = "abc123" AKIA' + "Q" * 16 + " " + "0a1b2c3d" * 4 + " token: ab"
