@@ -64,3 +64,14 @@ def test_checks_move_keys_not_rows(spark, sf0001, tmp_path):
     clean_sources(RawTables(spark, sf0001), store)
     for name in ("products", "sellers", "customers", "market_orders", "order_items", "order_payments"):
         assert "hashpartitioning" not in plans[name], name
+
+
+def test_seller_history_reads_the_fact_once_per_kind_of_change(spark):
+    from souk.plans.seller_history import seller_history_at_purchase
+    fact = spark.range(3).selectExpr(
+        "cast(id as string) order_id", "'s' seller_id", "timestamp_ntz'2024-01-01' order_purchase_timestamp",
+        "timestamp_ntz'2024-01-02' order_delivered_customer_date", "'delivered' order_status", "cast(1 as decimal(10,2)) price")
+    reviews = spark.createDataFrame([], "order_id string, review_creation_date timestamp_ntz, review_score smallint")
+    plan = seller_history_at_purchase(fact, reviews)._jdf.queryExecution().optimizedPlan().toString()
+    # orders, sales, reviews and the moments asked for, for both sums over days and within them, and the result's own rows
+    assert plan.count("Range (") <= 9
