@@ -50,6 +50,22 @@ def test_run_index_finds_first_owner():
                 assert found[i] == min(holders, default=-1)
 
 
+def test_indexed_texts_are_streamed_without_jumps(monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("ab", k=rng.randint(20, 60))).encode() * rng.randint(1, 3) for _ in range(12)]
+    index = RunIndex(texts, np.arange(12), 20)
+    expected = index.stream(texts)
+    monkeypatch.setattr(index, "_jump", None)
+    assert all(np.array_equal(one, other) for one, other in zip(index.stream(), expected))
+
+
+def test_runs_of_passages_are_spread_evenly():
+    data = np.random.default_rng(1).integers(97, 123, 50_000).astype(np.uint8)
+    run = repeated_passages.pieces(repeated_passages.rolling_runs(data), np.array([0, len(data)]), 50)[0]
+    ranges = np.bincount((run >> np.uint64(61)).astype(int), minlength=8)
+    assert ranges.max() < 1.3 * ranges.min()
+
+
 @pytest.mark.parametrize("hot_pieces", [50_000, 1])
 def test_repeated_passages_match_brute_force(docs, rows, hot_pieces):
     known = [(i, (t or "").encode()) for i, t, *_ in rows]
