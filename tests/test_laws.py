@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from souk.operators import drift
-from souk.operators.neighbours import approx_top_k, exact_top_k
+from souk.operators.neighbours import approx_top_k, blocked_pairs, exact_top_k
 from souk.operators.rows import with_dense_id
 from souk.operators.sketches import approx_numeric_drift
 from souk.operators.split import stratified_split
@@ -64,6 +64,19 @@ def test_exact_knn_matches_brute_force_and_skips_bad_rows(spark):
         assert [n for _, n in sorted(pairs)] == want[i]
 
 
+def test_blocks_of_vectors_grow_with_the_table(spark):
+    rows = spark.range(4000).selectExpr("id AS vec_id", "array(cast(id AS double)) AS vec")
+    pairs = blocked_pairs(rows, rows, 2, [], 16).groupBy("vec_id").count()
+    assert {r["count"] for r in pairs.collect()} == {2 * 16}  # two from each of 16 blocks, not of 250
+
+
+def test_equal_distances_go_to_the_smaller_id(spark):
+    rows = spark.range(100).selectExpr("id AS vec_id", "array(0.1D, id % 2) AS embedding")
+    for r in exact_top_k(rows, dims=2, k=3, block_rows=16).collect():
+        alike = [i for i in range(100) if i % 2 == r.vec_id % 2 and i != r.vec_id]
+        assert (r.neighbour_id, r.distance) == (alike[r["rank"] - 1], 0.0)
+
+
 def test_approx_knn_recall_on_stored_vectors(spark, sf001):
     emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
     exact = {(r.vec_id, r.neighbour_id) for r in exact_top_k(emb).collect()}
