@@ -242,6 +242,24 @@ def test_secrets(spark):
     assert secrets.redact_secrets(docs).where("doc_id = 1").first().text == 'x [removed]" [removed] [removed] token: ab'
 
 
+def test_formats_and_words_are_learned_from_all_documents(spark):
+    rng = random.Random(6)  # made-up credentials and words
+    keys = sorted({"".join(rng.choices("abcdefxyz01234", k=12)) for _ in range(1500)})
+    words = sorted({"".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(21_000)})
+    texts = [*[f"token={key}" for key in keys], *[" ".join(words[i::50]) for i in range(50)] * 2, "onlyhere"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scanner = secrets.learn_formats(docs)
+    (automaton, _), = scanner.formats
+    assert sum(count[secrets.END] for count in automaton.count) == len(keys)
+    assert sum(n for count in automaton.count for n in count.values()) == 13 * len(keys)
+    assert scanner.words.runs == secrets.WordModel.of(words).runs
+    # with all beginnings kept, the model is that of the same examples in one list
+    (automaton, least), = secrets.learn_formats(docs, detail=10**6).formats
+    (expected, bound), = secrets.SecretScanner({"assign": keys}).formats
+    assert [automaton.log_likelihood(key) for key in keys] == [expected.log_likelihood(key) for key in keys]
+    assert least == bound
+
+
 @pytest.mark.parametrize("letters, length", [("abcdefghijklmnopqrstuvwxyz0123456789", 10), ("abcdefghijklmnopqrstuvwxyz", 14)])
 def test_bare_credentials_of_a_learned_format(spark, letters, length):
     rng = random.Random(8)  # made-up credentials
