@@ -38,8 +38,10 @@ def order_rollup(items: DataFrame) -> DataFrame:
     come from different items. Payment columns are constant per order, so their
     maximum is the order's value.
     """
-    return (items.groupBy("order_id", "customer_id", "order_purchase_timestamp",
-                              "order_delivered_customer_date", "order_estimated_delivery_date")
+    # an order has one customer, so its items also meet when placed by customer, where the rows then stay for the join with the customers
+    return (items.repartition("customer_id")
+            .groupBy("order_id", "customer_id", "order_purchase_timestamp",
+                     "order_delivered_customer_date", "order_estimated_delivery_date")
             .agg(F.min("seller_id").alias("seller_id"),
                  F.sum("price").cast("decimal(20,2)").alias("order_price"),
                  F.sum("freight_value").cast("decimal(20,2)").alias("order_freight_value"),

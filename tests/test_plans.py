@@ -75,3 +75,17 @@ def test_seller_history_reads_the_fact_once_per_kind_of_change(spark):
     plan = seller_history_at_purchase(fact, reviews)._jdf.queryExecution().optimizedPlan().toString()
     # orders, sales, reviews and the moments asked for, for both sums over days and within them, and the result's own rows
     assert plan.count("Range (") <= 9
+
+
+def test_orders_move_once_to_meet_their_items_and_customers(spark):
+    from souk.plans.features import order_rollup
+    items = spark.range(10).selectExpr(
+        "string(id) order_id", "string(id) customer_id", "timestamp_ntz'2018-01-01' order_purchase_timestamp",
+        "timestamp_ntz'2018-01-02' order_delivered_customer_date", "timestamp_ntz'2018-01-03' order_estimated_delivery_date", "'s' seller_id",
+        "decimal(1) price", "decimal(1) freight_value", "decimal(2) order_total_payment_value", "1L payment_methods_count", "1 max_installments",
+        "'toys' product_category_name_en")
+    customers = spark.range(10).selectExpr("string(id) customer_id", "'SP' state")
+    joined = order_rollup(items).join(customers.hint("merge"), "customer_id", "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side of the join
+    assert joined.count() == 10
