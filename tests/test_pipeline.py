@@ -125,6 +125,25 @@ def small_registry(spark, sf0001, sf001, tmp_path_factory):
     return reg
 
 
+def test_training_rows_come_in_few_partitions_without_merged_sorts(spark, monkeypatch, tmp_path):
+    class Seen(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Seen(rows.rdd.getNumPartitions(), rows._jdf.queryExecution().toString())
+
+    monkeypatch.setattr(modeling.GBTRegressor, "fit", fit)
+    monkeypatch.setattr(modeling, "DEMAND_ROWS_PER_PARTITION", 100)
+    reg = modeling.Registry(spark, str(tmp_path))
+    values = {"string": "'a'", "boolean": "true", "int": "id % 7", "double": "id % 7"}
+    weeks = spark.range(150).selectExpr("date_add(date'2024-01-01', int(7 * id)) week_start", "id % 9 items_sold",
+                                        *[f"cast({values[kind]} as {kind}) {name}" for name, kind in modeling.WEEKLY_DEMAND.field_types.items()])
+    with pytest.raises(Seen) as boosting:
+        modeling.train_forecaster(spark, weeks, reg)
+    assert boosting.value.args[0] == 2
+    assert "Coalesce " not in boosting.value.args[1]
+
+
 def test_batch_and_stream_scoring_agree_and_resume(spark, sf0001, small_registry, tmp_path):
     requests = spark.read.parquet(f"{sf0001}/scoring_requests.parquet")
     champions = scoring.Champions(small_registry)
