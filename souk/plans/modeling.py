@@ -258,7 +258,7 @@ def train_classifier(spark: SparkSession, rows: DataFrame, spec: ModelSpec, regi
                    "dropped_share": report["incomplete_share"]}
     levels = _levels_from(encoding.vocabulary(rows, spec.categorical))
     split = stratified_split(rows, spec.label, spec.key, TEST_FRACTION, SPLIT_SEED)
-    data = assemble(split, spec, levels, [spec.key, spec.label, "split"]).persist()
+    data = _dealt(assemble(split, spec, levels, [spec.key, spec.label, "split"]), spark.sparkContext.defaultParallelism, spec.key)
     train = data.where(F.col("split") == "train")
     if train.isEmpty():
         data.unpersist()
@@ -274,11 +274,12 @@ def train_classifier(spark: SparkSession, rows: DataFrame, spec: ModelSpec, regi
     test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(
         F.col(spec.label).alias("label"), F.col("prediction"),
-        vector_to_array("probability")[1].alias("score"))
+        vector_to_array("probability")[1].alias("score")).persist()  # all trees are asked once, not for every metric
     m = metrics.classification_metrics(scored).first()
     auc = metrics.roc_auc(scored).first()["auc"]
     counts = data.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in counts}
+    scored.unpersist()
     data.unpersist()
     version = registry.next_version(spec.name)
     path = registry.model_path(spec.name, version)

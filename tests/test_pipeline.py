@@ -132,16 +132,23 @@ def test_training_rows_come_in_few_partitions_without_merged_sorts(spark, monkey
     def fit(self, rows):
         raise Seen(rows.rdd.getNumPartitions(), rows._jdf.queryExecution().toString())
 
+    monkeypatch.setattr(modeling.RandomForestClassifier, "fit", fit)
     monkeypatch.setattr(modeling.GBTRegressor, "fit", fit)
     monkeypatch.setattr(modeling, "DEMAND_ROWS_PER_PARTITION", 100)
     reg = modeling.Registry(spark, str(tmp_path))
+    spec = modeling.DELIVERY_DELAY
     values = {"string": "'a'", "boolean": "true", "int": "id % 7", "double": "id % 7"}
+    orders = spark.range(400).selectExpr("cast(id as string) order_id", "int(id % 3 = 0) is_late",
+                                         *[f"cast({values[kind]} as {kind}) {name}" for name, kind in spec.field_types.items()])
     weeks = spark.range(150).selectExpr("date_add(date'2024-01-01', int(7 * id)) week_start", "id % 9 items_sold",
                                         *[f"cast({values[kind]} as {kind}) {name}" for name, kind in modeling.WEEKLY_DEMAND.field_types.items()])
+    with pytest.raises(Seen) as forest:
+        modeling.train_classifier(spark, orders, spec, reg)
     with pytest.raises(Seen) as boosting:
         modeling.train_forecaster(spark, weeks, reg)
+    assert forest.value.args[0] <= spark.sparkContext.defaultParallelism
     assert boosting.value.args[0] == 2
-    assert "Coalesce " not in boosting.value.args[1]
+    assert "Coalesce " not in forest.value.args[1] + boosting.value.args[1]
 
 
 def test_batch_and_stream_scoring_agree_and_resume(spark, sf0001, small_registry, tmp_path):
